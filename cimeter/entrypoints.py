@@ -6,9 +6,10 @@ jobs table per session and folder (see ``plans.jobs_table``).
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cimeter.operators import audit, costs, durations, reports, runners, sequences
 from cimeter.operators import jobs as jobs_ops
-from cimeter.operators import reports, runners
 from cimeter.plans.jobs_table import jobs_table
+from cimeter.session import work_path
 from cimeter.sources import tables
 
 
@@ -86,3 +87,112 @@ def workflow_detail(spark: SparkSession, data_dir: str, workflow_file: str = "ci
 
 def failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_rates(_jobs(spark, data_dir))
+
+
+# --- cost breakdowns ------------------------------------------------------------------
+
+def cost_by_repo_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_by_repo_month(_jobs(spark, data_dir))
+
+
+def cost_by_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_by_workflow(_jobs(spark, data_dir))
+
+
+def top_cost_jobs_per_repo(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return costs.top_cost_jobs_per_repo(_jobs(spark, data_dir), k)
+
+
+def failure_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.failure_waste(_jobs(spark, data_dir))
+
+
+def cumulative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cumulative_cost(_jobs(spark, data_dir))
+
+
+def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.month_over_month(_jobs(spark, data_dir))
+
+
+def event_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.event_cost(_jobs(spark, data_dir))
+
+
+def runner_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.runner_mix_share(_jobs(spark, data_dir))
+
+
+def slim_savings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.slim_savings_by_month(_jobs(spark, data_dir))
+
+
+def candidate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.candidate_threshold_sweep(_jobs(spark, data_dir))
+
+
+# --- durations and sequences ----------------------------------------------------------
+
+def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.duration_percentiles(_jobs(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.approx_duration_quantiles(_jobs(spark, data_dir))
+
+
+def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.duration_anomalies(_jobs(spark, data_dir))
+
+
+def weekly_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.weekly_duration_trend(_jobs(spark, data_dir))
+
+
+def job_queue_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.job_queue_delay(_jobs(spark, data_dir))
+
+
+def run_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.run_wall_time(_jobs(spark, data_dir))
+
+
+def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.daily_usage(_jobs(spark, data_dir))
+
+
+def slim_limit_risk(spark: SparkSession, data_dir: str, limit_sec: int = 900) -> DataFrame:
+    return durations.slim_limit_risk(_jobs(spark, data_dir), limit_sec)
+
+
+def slim_migration_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.slim_migration_timeline(_jobs(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.failure_streaks(_jobs(spark, data_dir))
+
+
+def concurrent_jobs_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.concurrent_jobs_peak(_jobs(spark, data_dir))
+
+
+# --- audits of stored history ---------------------------------------------------------
+
+def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.snapshot_overlap(tables.snapshot_rows(spark, data_dir))
+
+
+def job_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.job_state_conflicts(tables.snapshot_rows(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str, review_dir: str = None) -> DataFrame:
+    """Dirty-value counts per snapshot; rows needing review are written aside first."""
+    rows = tables.snapshot_rows(spark, data_dir)
+    audit.review_rows(rows).write.mode("overwrite").parquet(review_dir or work_path(spark, "quality-review"))
+    return audit.data_quality_report(rows)
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.approx_distinct_counts(_jobs(spark, data_dir))

@@ -18,12 +18,10 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
-        return None
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):

@@ -1,19 +1,16 @@
-"""Each report with reference SQL agrees with DuckDB over the same tables."""
+"""Every query with reference SQL agrees with DuckDB over the same tables."""
 
 import pytest
 
 from cimeter import entrypoints
-from cimeter.reference_sql import reference_sql
+from cimeter.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-REPORTS = [
-    "overview", "repo_summary", "runner_usage", "slim_candidates", "slim_before_after",
-    "monthly_trend", "workflow_detail", "failure_rates",
-]
+NAMES = [n for n in available() if n != "jobs_table" and hasattr(entrypoints, n)]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, sf001, name):
     got = getattr(entrypoints, name)(spark, sf001)
     expected = duckdb_result(sf001, reference_sql(name))
     assert_same_rows(got, expected)
