@@ -6,11 +6,14 @@ jobs table per session and folder (see ``plans.jobs_table``).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cimeter.operators import audit, costs, durations, reports, runners, sequences
+from cimeter.operators import audit, costs, durations, ingest, reports, runners, sequences
 from cimeter.operators import jobs as jobs_ops
+from cimeter.plans import cost_report as cycle
+from cimeter.plans import history, recovery
+from cimeter.plans import ingest_window as window
 from cimeter.plans.jobs_table import jobs_table
 from cimeter.session import work_path
-from cimeter.sources import tables
+from cimeter.sources import requests, sinks, snapshot_files, tables
 
 
 def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +199,102 @@ def data_quality_report(spark: SparkSession, data_dir: str, review_dir: str = No
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_distinct_counts(_jobs(spark, data_dir))
+
+
+# --- landed API pages -----------------------------------------------------------------
+
+def flatten_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_runs(tables.run_pages(spark, data_dir))
+
+
+def flatten_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_jobs(tables.job_pages(spark, data_dir))
+
+
+def run_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.run_filter(tables.run_pages(spark, data_dir))
+
+
+def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.distinct_runs(tables.run_pages(spark, data_dir))
+
+
+def run_job_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.run_job_join(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir))
+
+
+def ingest_window(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    """Rows of the landed window, stored as its snapshot under ``outdir`` (a fresh work folder by default)."""
+    return window.ingest_window(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir),
+                                outdir or work_path(spark, "snapshots"),
+                                requests.manifest_repos(tables.repo_manifest(spark, data_dir)))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_pages = tables.run_pages(spark, data_dir)
+    rows = ingest.ingest_rows(run_pages, tables.job_pages(spark, data_dir))
+    return ingest.ingest_counts(requests.manifest_repos(tables.repo_manifest(spark, data_dir)), run_pages, rows)
+
+
+def write_repo_snapshots(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    rows = ingest.ingest_rows(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir))
+    return sinks.write_repo_snapshots(rows, outdir or work_path(spark, "snapshots"))
+
+
+def write_snapshot(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    run_pages = tables.run_pages(spark, data_dir)
+    rows = ingest.ingest_rows(run_pages, tables.job_pages(spark, data_dir))
+    return sinks.write_snapshot(rows, outdir or work_path(spark, "snapshots"), window.window_labels(run_pages))
+
+
+def history_upsert(spark: SparkSession, data_dir: str, history_path: str = None) -> DataFrame:
+    """Merge the landed window into the history seeded from the stored snapshot rows."""
+    new_rows = ingest.ingest_rows(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir))
+    return history.upsert_history(spark, history_path or work_path(spark, "history"), new_rows,
+                                  seed=tables.snapshot_rows(spark, data_dir))
+
+
+def cost_report(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    """Ingest the landed window, report over it and the stored history; one row per report."""
+    frames = cycle.cost_report(spark, tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir),
+                               outdir or work_path(spark, "snapshots"),
+                               stored_rows=tables.snapshot_rows(spark, data_dir))
+    return cycle.report_summary(frames)
+
+
+# --- collection inputs ----------------------------------------------------------------
+
+def repo_manifest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.manifest_repos(tables.repo_manifest(spark, data_dir))
+
+
+def collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.collection_windows(tables.fetch_requests(spark, data_dir))
+
+
+# --- raw snapshot files ---------------------------------------------------------------
+
+def parse_snapshot_files(spark: SparkSession, data_dir: str, glob: str = "*", review_dir: str = None) -> DataFrame:
+    """Rows of the all-repository files; malformed records are written aside with their file first."""
+    files = tables.snapshot_files(spark, data_dir)
+    all_repo = files.filter(snapshot_files.file_kind("path") == "all")
+    (snapshot_files.csv_records(all_repo).filter("fields != header_fields")
+     .write.mode("overwrite").parquet(review_dir or work_path(spark, "malformed-records")))
+    return snapshot_files.parse_snapshot_files(files, glob)
+
+
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_files.malformed_records(tables.snapshot_files(spark, data_dir))
+
+
+def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_files.union_snapshots(tables.snapshot_files(spark, data_dir))
+
+
+def merge_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_files.merge_repo_snapshots(tables.snapshot_files(spark, data_dir))
+
+
+def snapshot_recovery(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    return recovery.recover_snapshots(tables.snapshot_files(spark, data_dir),
+                                      outdir or work_path(spark, "recovered-snapshots"))
