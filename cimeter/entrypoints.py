@@ -298,3 +298,33 @@ def merge_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_recovery(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
     return recovery.recover_snapshots(tables.snapshot_files(spark, data_dir),
                                       outdir or work_path(spark, "recovered-snapshots"))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def streaming_jobs_dedup(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Run the dedup stream over the stored rows until caught up; return the current jobs table."""
+    from cimeter.streaming import jobs_dedup
+    root = root or work_path(spark, "streaming-jobs")
+    rows = jobs_dedup.stream_stored_rows(spark, tables.landing_glob(data_dir, "snapshot_jobs"))
+    jobs_dedup.start_jobs_dedup(rows, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return jobs_dedup.current_jobs(spark, f"{root}/table")
+
+
+def streaming_monthly_cost(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Run the monthly cost stream over the stored rows until caught up; return the current table."""
+    from cimeter.streaming import jobs_dedup, monthly_cost
+    root = root or work_path(spark, "streaming-monthly")
+    rows = jobs_dedup.stream_stored_rows(spark, tables.landing_glob(data_dir, "snapshot_jobs"))
+    monthly_cost.start_monthly_cost(rows, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return monthly_cost.current_monthly_cost(spark, f"{root}/table")
+
+
+def streaming_page_ingest(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Run the page ingest stream over the landed pages until caught up; return the current rows."""
+    from cimeter.streaming import page_ingest
+    root = root or work_path(spark, "streaming-pages")
+    pages = page_ingest.page_stream(spark, tables.landing_glob(data_dir, "run_pages"),
+                                    tables.landing_glob(data_dir, "job_pages"))
+    page_ingest.start_page_ingest(pages, root, f"{root}/checkpoint").awaitTermination()
+    return page_ingest.current_rows(spark, root)

@@ -8,7 +8,7 @@ DuckDB over the same Parquet tables and compare them with the Spark results.
 
 from importlib import resources
 
-_PACKAGES = ["cimeter.operators", "cimeter.plans", "cimeter.sources"]
+_PACKAGES = ["cimeter.operators", "cimeter.plans", "cimeter.sources", "cimeter.streaming"]
 
 
 def _read(name: str) -> str:

@@ -13,6 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing_glob(data_dir: str, name: str) -> str:
+    """Files of a table as a stream source sees them: ``<name>*.parquet`` landing in the folder."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
