@@ -140,8 +140,7 @@ def read_snapshot_folder(spark: SparkSession, outdir: str) -> DataFrame:
     files, ``<label>/jobs_all.csv/`` folders of part files, and per-repository
     part files under ``snapshot=<label>/repo=<repo>/``.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.{csv,txt}").text(outdir)
+    raw = (spark.read.text(outdir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
            .select(F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
                    F.col("value").alias("content")))
