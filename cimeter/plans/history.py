@@ -6,12 +6,11 @@ a maximum under a fixed order, so merging is idempotent and order-free:
 merging a window twice, or windows in any order, gives the same history.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cimeter.operators.jobs import dedup_jobs, typed_jobs, with_job_columns
 from cimeter.schemas import JOBS_COLUMNS, STORED_COLUMNS
+from cimeter.session import path_exists
 
 
 def merge_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
     merge is checkpointed to the shared checkpoint folder before the path is
     overwritten, so the overwrite never reads what it replaces.
     """
-    exists = _exists(spark, history_path)
+    exists = path_exists(spark, f"{history_path.rstrip('/')}/_SUCCESS")
     stored = spark.read.parquet(history_path) if exists else seed
     if stored is None:
         merged = dedup_jobs(new_rows.select(*STORED_COLUMNS))
@@ -41,10 +40,3 @@ def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(history_path)
     return jobs_from_history(spark.read.parquet(history_path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cimeter.operators.ingest import ingest_rows
-from cimeter.schemas import JOB_PAGES_SCHEMA, RUN_PAGES_SCHEMA, SNAPSHOT_COLUMNS
+from cimeter.schemas import JOB_PAGES_SCHEMA, RUN_PAGES_SCHEMA, SNAPSHOT_COLUMNS, snapshot_schema
+from cimeter.session import path_exists
 
 PAGE_FIELDS = ["kind", "page_id", "repo", "run_id", "request_status", "since", "until", "page",
                "fetched_at", "workflow_runs", "jobs"]
@@ -36,6 +37,13 @@ def page_stream(spark: SparkSession, run_source: str, job_source: str, max_files
     return runs.unionByName(jobs)
 
 
+def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Pages landed so far (none yet is an empty table of the page layout)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _process(root: str):
     landed_runs, landed_jobs, out = f"{root}/landed_run_pages", f"{root}/landed_job_pages", f"{root}/rows"
 
@@ -54,8 +62,8 @@ def _process(root: str):
                    .select("repo", F.explode("workflow_runs.id").alias("run_id"))
                    .unionByName(batch.filter(F.col("kind") == "job").select("repo", "run_id"))
                    .distinct())
-        run_pages = spark.read.parquet(landed_runs).drop("batch_id")
-        job_pages = spark.read.parquet(landed_jobs).drop("batch_id")
+        run_pages = _landed(spark, landed_runs, RUN_PAGES_SCHEMA)
+        job_pages = _landed(spark, landed_jobs, JOB_PAGES_SCHEMA)
         # Run pages that list a touched run, and job pages of touched runs.
         listing = run_pages.select("page_id", F.explode("workflow_runs.id").alias("run_id"), "repo")
         run_page_ids = listing.join(touched, ["repo", "run_id"], "left_semi").select("page_id").distinct()
@@ -81,9 +89,9 @@ def start_page_ingest(pages: DataFrame, root: str, checkpoint: str, available_no
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot job rows as of the last completed batch: each run's rows from its latest recomputation."""
     root = root.rstrip("/")
-    touched = spark.read.parquet(f"{root}/touched")
+    touched = _landed(spark, f"{root}/touched", "repo string, run_id bigint, batch_id int")
     latest = touched.groupBy("repo", "run_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{root}/rows")
+    rows = _landed(spark, f"{root}/rows", snapshot_schema().add("batch_id", "integer"))
     kept = rows.join(latest, ["repo", "run_id", "batch_id"], "left_semi")
     one = Window.partitionBy("job_id").orderBy(F.col("batch_id").desc())
     return (kept.withColumn("_n", F.row_number().over(one)).filter("_n = 1")
