@@ -17,21 +17,41 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute, is_slim, os_category
 from cimeter.functions.timestamps import parse_iso_utc
+from cimeter.schemas import STORED_COLUMNS
 
 DELTA_SCHEMA = "month string, os_category string, is_slim boolean, job_runs long, billed_min long, cost_micros long"
 STATE_SCHEMA = "rank string, month string, os_category string, is_slim boolean, billed_min long, cost_micros long"
 
+def _sortable(c, kind: str):
+    """Text whose byte order is the value order Spark uses for ``c``, NULL lowest."""
+    col = F.col(c) if isinstance(c, str) else c
+    if kind == "string":
+        body = F.concat(F.hex(F.encode(col, "UTF-8")), F.lit(" "))
+    elif kind == "timestamp":
+        body = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    else:
+        body = F.lpad((col.cast("decimal(20,0)") + F.lit(Decimal("9223372036854775808"))).cast("string"), 20, "0")
+    return F.when(col.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), body))
+
+
+def preference_rank():
+    """One string ordering copies exactly as deduplication's struct maximum does."""
+    others = [c for c in STORED_COLUMNS if c not in ("job_id", "snapshot", "job_completed_at")]
+    kinds = {"run_id": "number", "run_number": "number", "duration_sec": "number"}
+    parts = [_sortable(parse_iso_utc("job_completed_at"), "timestamp"), _sortable("snapshot", "string"),
+             _sortable("job_completed_at", "string")]
+    parts += [_sortable(c, kinds.get(c, "string")) for c in others]
+    return F.concat(*parts)
+
+
 def contributions(rows: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
     """Each arriving row as (job_id, rank, cell, amounts), all computed in the JVM.
 
-    ``rank`` orders copies as deduplication does: parsed completion (NULL
-    lowest), then snapshot label.  The completion part has fixed width, so
-    comparing the strings compares the pair.  Copies tied on both are exact
-    copies, except for NULL job ids, where any of the tied copies may win.
+    ``rank`` orders copies exactly as batch deduplication does (parsed
+    completion, NULL lowest, then label, then the remaining columns), so the
+    streamed winner is the batch winner even among tied copies.
     """
-    completed = F.date_format(parse_iso_utc("job_completed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    rank = F.concat(F.when(completed.isNull(), F.lit("0" + " " * 26)).otherwise(F.concat(F.lit("1"), completed)),
-                    F.coalesce(F.concat(F.lit("1"), F.col("snapshot")), F.lit("0")))
+    rank = preference_rank()
     run_ts = parse_iso_utc("run_started_at")
     month = F.when(run_ts.isNotNull(), F.format_string("%04d-%02d", F.year(run_ts), F.month(run_ts)))
     billed = billed_minutes("duration_sec")
