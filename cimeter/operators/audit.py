@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cimeter.functions.hashing import row_fingerprint
 from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.operators.reports import _asc
 from cimeter.schemas import SNAPSHOT_COLUMNS, STORED_COLUMNS
@@ -41,18 +42,21 @@ def snapshot_overlap(rows: DataFrame) -> DataFrame:
 def job_state_conflicts(rows: DataFrame) -> DataFrame:
     """Jobs whose stored copies differ beyond the snapshot label, with the winning state.
 
-    Copies are collapsed to distinct variants first (a grouped count with
-    map-side combining), then counted per job; the winner uses the same
-    preference as deduplication: latest parsed completion, then greatest label.
+    Copies are collapsed to distinct variants by a 128-bit fingerprint of the
+    record (so only job id, fingerprint and a few fields cross the shuffle),
+    then counted per job; the winner uses the deduplication preference:
+    latest parsed completion, then greatest label.
     """
-    record = [c for c in SNAPSHOT_COLUMNS]
-    variants = (rows.filter(F.col("job_id").isNotNull())
-                .groupBy(*record)
+    h1, h2 = row_fingerprint(SNAPSHOT_COLUMNS)
+    keyed = rows.filter(F.col("job_id").isNotNull()).select(
+        "job_id", "snapshot", h1.alias("h1"), h2.alias("h2"),
+        F.struct(parse_iso_utc("job_completed_at").alias("ts"), F.col("snapshot"),
+                 F.col("status"), F.col("conclusion")).alias("pref"))
+    variants = (keyed.groupBy("job_id", "h1", "h2")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("snapshot").alias("first_snapshot"),
                      F.max("snapshot").alias("last_snapshot"),
-                     F.max(F.struct(parse_iso_utc("job_completed_at").alias("ts"), F.col("snapshot"),
-                                    F.col("status"), F.col("conclusion"))).alias("best")))
+                     F.max("pref").alias("best")))
     per_job = (variants.groupBy("job_id")
                .agg(F.sum("copies").cast("bigint").alias("copies"),
                     F.count(F.lit(1)).alias("variants"),
@@ -77,25 +81,30 @@ def review_rows(rows: DataFrame) -> DataFrame:
 def data_quality_report(rows: DataFrame) -> DataFrame:
     """Counts of each kind of dirty value per snapshot label.
 
-    Rows are first collapsed to distinct rows with their multiplicity, so the
-    repeated-row count and every per-value count come from one pass.
+    Each row is reduced before the shuffle to its label, a 128-bit
+    fingerprint of all columns and six flags; equal rows have equal flags,
+    so grouping by fingerprint yields distinct rows with their multiplicity,
+    and the repeated-row count and every per-value count come from it.
     """
-    distinct_rows = rows.groupBy(*STORED_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    c = F.col("c")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, c).otherwise(0)).cast("bigint")
-
+    h1, h2 = row_fingerprint(STORED_COLUMNS)
     bad_start = F.col("run_started_at").isNotNull() & parse_iso_utc("run_started_at").isNull()
+    flags = {
+        "null_job_id": F.col("job_id").isNull(),
+        "missing_run_start": F.col("run_started_at").isNull(),
+        "bad_run_start": bad_start,
+        "negative_duration": F.coalesce(F.col("duration_sec") < 0, F.lit(False)),
+        "in_progress": F.coalesce(F.col("status") != "completed", F.lit(True)),
+        "null_label": F.col("runner_label").isNull(),
+    }
+    slim = rows.select("snapshot", h1.alias("h1"), h2.alias("h2"),
+                       *[cond.cast("int").alias(name) for name, cond in flags.items()])
+    distinct_rows = (slim.groupBy("snapshot", "h1", "h2")
+                     .agg(F.count(F.lit(1)).alias("c"), *[F.max(n).alias(n) for n in flags]))
+    c = F.col("c")
     return (distinct_rows.groupBy("snapshot")
             .agg(F.sum(c).cast("bigint").alias("rows"),
                  (F.sum(c) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-                 weighted(F.col("job_id").isNull()).alias("null_job_id"),
-                 weighted(F.col("run_started_at").isNull()).alias("missing_run_start"),
-                 weighted(bad_start).alias("bad_run_start"),
-                 weighted(F.col("duration_sec") < 0).alias("negative_duration"),
-                 weighted(F.coalesce(F.col("status") != "completed", F.lit(True))).alias("in_progress"),
-                 weighted(F.col("runner_label").isNull()).alias("null_label"))
+                 *[F.sum(c * F.col(n)).cast("bigint").alias(n) for n in flags])
             .orderBy("snapshot"))
 
 

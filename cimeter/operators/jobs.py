@@ -1,6 +1,6 @@
 """Scope, typing and deduplication of stored job rows, and the derived job columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cimeter.functions.billing import billed_minutes, is_slim, os_category
@@ -45,24 +45,18 @@ def typed_jobs(rows: DataFrame) -> DataFrame:
 def _winner(rows: DataFrame, keep_columns) -> DataFrame:
     """One row per job_id: latest parsed completion (NULL last), then greatest label.
 
-    Written as a grouped max over a struct whose leading fields are the
-    preference order and whose remaining fields break exact ties.  Unlike a
-    ranking window this aggregates map-side before the shuffle, so a job id
-    (or the NULL id) repeated in a third of all rows collapses to one row per
-    task before anything moves.
+    A top-1 ranking window.  Spark runs a partial group limit inside each
+    task before the shuffle, so a job id (or the NULL id) repeated in a third
+    of all rows is cut to one row per task before anything moves.  The
+    remaining columns break exact ties deterministically.
     """
     others = [c for c in keep_columns if c not in ("job_id", "snapshot", "job_completed_at")]
-    pick = F.max(F.struct(
-        parse_iso_utc("job_completed_at").alias("_completed_ts"),
-        F.col("snapshot"),
-        F.col("job_completed_at"),
-        *[F.col(c) for c in others],
-    )).alias("_w")
-    won = rows.groupBy("job_id").agg(pick)
-    return won.select(
-        *[F.col("job_id") if c == "job_id" else F.col(f"_w.{c}").alias(c) for c in keep_columns],
-        F.col("_w._completed_ts").alias("_completed_ts"),
-    )
+    order = [F.col("_completed_ts").desc_nulls_last(), F.col("snapshot").desc_nulls_last(),
+             F.col("job_completed_at").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]]
+    best = Window.partitionBy("job_id").orderBy(*order)
+    return (rows.withColumn("_completed_ts", parse_iso_utc("job_completed_at"))
+            .withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1)
+            .select(*keep_columns, "_completed_ts"))
 
 
 def dedup_jobs(rows: DataFrame) -> DataFrame:
