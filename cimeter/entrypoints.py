@@ -328,3 +328,20 @@ def streaming_page_ingest(spark: SparkSession, data_dir: str, root: str = None)
                                     tables.landing_glob(data_dir, "job_pages"))
     page_ingest.start_page_ingest(pages, root, f"{root}/checkpoint").awaitTermination()
     return page_ingest.current_rows(spark, root)
+
+
+# --- forecasts and learned scores -----------------------------------------------------
+
+def monthly_cost_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    from cimeter.operators import forecasts
+    return forecasts.monthly_cost_forecast(_jobs(spark, data_dir), horizon)
+
+
+def duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cimeter.operators import forecasts
+    return forecasts.duration_forecast(_jobs(spark, data_dir))
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cimeter.operators import forecasts
+    return forecasts.failure_risk(_jobs(spark, data_dir))
