@@ -79,3 +79,8 @@ def pricing_rows(rates: Rates = DEFAULT_RATES):
         ("Windows", "standard", rates.windows),
         ("macOS", "standard", rates.macos),
     ]
+
+
+def pricing_table(spark, rates: Rates = DEFAULT_RATES):
+    """The rate table as a DataFrame, for ad hoc SQL and for joining a custom price list."""
+    return spark.createDataFrame(pricing_rows(rates), f"os_category string, runner_type string, cost_per_min {RATE_TYPE}")

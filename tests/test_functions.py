@@ -77,3 +77,12 @@ def test_glob_matches_whole_label(spark):
     assert [r.s for r in df.filter(F.col("s").rlike(patterns.glob_regex("2025-01*"))).collect()] == [
         "2025-01-31", "2025-01-01_2025-01-31"]
     assert df.filter(F.col("s").rlike(patterns.glob_regex("2025-01-3?"))).count() == 1
+
+
+def test_price_list_join_matches_rate_rule(spark):
+    from cimeter.functions.billing import pricing_table
+    from cimeter.operators.runners import join_rates
+    df = spark.createDataFrame([("Windows", True), ("Other", True), ("Linux", True), ("Linux", False),
+                                ("macOS", False)], "os_category string, is_slim boolean")
+    joined = join_rates(df, pricing_table(spark)).withColumn("rule", billing.cost_per_minute())
+    assert joined.filter(F.col("rule") != F.col("cost_per_min")).count() == 0
