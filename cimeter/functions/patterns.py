@@ -29,6 +29,21 @@ def glob_regex(pattern: str) -> str:
 
 
 def sql_like(c, pattern: str) -> Column:
-    """Case-sensitive LIKE where backslash is an ordinary character; NULL never matches."""
+    """Case-sensitive LIKE where backslash is an ordinary character; NULL never matches.
+
+    Without a backslash the pattern means the same to Spark's LIKE, which
+    Catalyst turns into prefix, suffix or substring tests that Parquet scans
+    can use to skip row groups; otherwise an anchored regular expression.
+    """
     col = F.col(c) if isinstance(c, str) else c
+    if "\\" not in pattern:
+        return col.like(pattern)
     return col.rlike(like_regex(pattern))
+
+
+def glob_match(c, pattern: str) -> Column:
+    """Whole-label shell glob ('*' any run, '?' one character), pushed down where possible."""
+    col = F.col(c) if isinstance(c, str) else c
+    if not any(ch in pattern for ch in "%_\\"):
+        return col.like(pattern.replace("*", "%").replace("?", "_"))
+    return col.rlike(glob_regex(pattern))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cimeter.functions.billing import billed_minutes, is_slim, os_category
-from cimeter.functions.patterns import glob_regex, sql_like
+from cimeter.functions.patterns import glob_match, sql_like
 from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.schemas import JOBS_COLUMNS, SNAPSHOT_COLUMNS, STORED_COLUMNS, TIMESTAMP_COLUMNS
 
@@ -30,7 +30,7 @@ def snapshot_scan(rows: DataFrame, glob: str = "*", check_nonempty: bool = True)
     if glob == "*":
         selected = rows
     else:
-        selected = rows.filter(F.col("snapshot").rlike(glob_regex(glob)))
+        selected = rows.filter(glob_match("snapshot", glob))
     if check_nonempty and selected.select("snapshot").limit(1).count() == 0:
         raise ValueError(f"no snapshot label matches {glob!r}")
     return selected

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cimeter.functions.patterns import glob_regex
+from cimeter.functions.patterns import glob_match
 from cimeter.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 
 RECORD_SCHEMA = ("file_id bigint, snapshot string, path string, record_no int, fields int, "
@@ -101,7 +101,7 @@ def malformed_records(files: DataFrame) -> DataFrame:
 
 def select_labels(files: DataFrame, glob: str = "*") -> DataFrame:
     """Files of the snapshot labels matching a glob; a glob matching no label is an error."""
-    chosen = files if glob == "*" else files.filter(F.col("snapshot").rlike(glob_regex(glob)))
+    chosen = files if glob == "*" else files.filter(glob_match("snapshot", glob))
     if chosen.select("snapshot").limit(1).count() == 0:
         raise ValueError(f"no snapshot label matches {glob!r}")
     return chosen
