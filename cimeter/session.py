@@ -19,9 +19,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "cimeter", **conf) -> SparkSession:
-    """A session with the recommended settings; extra settings override them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str = None, app_name: str = "cimeter", **conf) -> SparkSession:
+    """A session with the recommended settings; extra settings override them.
+
+    Without ``master`` the cluster's configured master is used (``local[*]``
+    when none is configured).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
