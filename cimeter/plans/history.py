@@ -7,6 +7,7 @@ merging a window twice, or windows in any order, gives the same history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cimeter.operators.jobs import dedup_jobs, typed_jobs, with_job_columns
 from cimeter.schemas import JOBS_COLUMNS, STORED_COLUMNS
@@ -23,20 +24,36 @@ def jobs_from_history(history: DataFrame) -> DataFrame:
     return with_job_columns(typed_jobs(history.drop("snapshot"))).select(*JOBS_COLUMNS)
 
 
+ID_BLOCK = 10_000_000
+
+
+def _block(id_block: int):
+    return F.floor(F.col("job_id") / F.lit(id_block)).cast("long")
+
+
 def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
-                   seed: DataFrame = None) -> DataFrame:
+                   seed: DataFrame = None, id_block: int = ID_BLOCK) -> DataFrame:
     """Merge ``new_rows`` into the Parquet history at ``history_path`` in place; return the jobs table.
 
-    ``seed`` supplies stored rows when the path holds no history yet.  The
-    merge is checkpointed to the shared checkpoint folder before the path is
-    overwritten, so the overwrite never reads what it replaces.
+    The history is partitioned by blocks of job ids.  Job ids grow over
+    time, so a new window touches a few recent blocks: only those blocks are
+    read (partition pruning), merged and rewritten (dynamic partition
+    overwrite); every other block stays as it is.  ``seed`` supplies stored
+    rows when the path holds no history yet.  The merge is checkpointed to
+    the shared checkpoint folder before any block is replaced, so the
+    overwrite never reads what it replaces and a retried write redoes it.
     """
-    exists = path_exists(spark, f"{history_path.rstrip('/')}/_SUCCESS")
-    stored = spark.read.parquet(history_path) if exists else seed
-    if stored is None:
-        merged = dedup_jobs(new_rows.select(*STORED_COLUMNS))
+    new = new_rows.select(*STORED_COLUMNS)
+    if path_exists(spark, history_path):
+        blocks = [r.b for r in new.select(_block(id_block).alias("b")).distinct().collect()]
+        stored = spark.read.parquet(history_path)
+        keep = F.col("id_block").isin([b for b in blocks if b is not None])
+        if None in blocks:
+            keep = keep | F.col("id_block").isNull()
+        merged = merge_history(stored.filter(keep).drop("id_block"), new)
     else:
-        merged = merge_history(stored, new_rows)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(history_path)
-    return jobs_from_history(spark.read.parquet(history_path))
+        merged = dedup_jobs(new if seed is None else seed.select(*STORED_COLUMNS).unionByName(new))
+    merged = merged.withColumn("id_block", _block(id_block)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_block").parquet(history_path))
+    return jobs_from_history(spark.read.parquet(history_path).drop("id_block"))

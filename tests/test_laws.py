@@ -55,4 +55,4 @@ def test_upsert_in_place_twice_changes_nothing(spark, sf0001, scratch):
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     stored_ids = {r.job_id for r in rows.select("job_id").distinct().collect()}
     assert {r.job_id for r in second} == stored_ids
-    assert same(jobs_from_history(spark.read.parquet(path)), jobs_from_rows(rows))
+    assert same(jobs_from_history(spark.read.parquet(path).drop("id_block")), jobs_from_rows(rows))
