@@ -7,6 +7,7 @@ from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.operators.jobs import dedup_jobs
 from cimeter.plans.history import jobs_from_history
 from cimeter.schemas import STORED_COLUMNS, snapshot_schema
+from cimeter.streaming.state import use_rocksdb
 
 
 def stream_stored_rows(spark: SparkSession, source: str, max_files_per_trigger: int = None) -> DataFrame:
@@ -42,6 +43,7 @@ def _write_changes(changes_path: str):
 def start_jobs_dedup(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
                      processing_time: str = None):
     """Start the query: changed winners of each micro-batch land under ``<table_path>/changes``."""
+    use_rocksdb(rows.sparkSession)
     writer = (winners(rows).writeStream.outputMode("update")
               .foreachBatch(_write_changes(f"{table_path.rstrip('/')}/changes"))
               .option("checkpointLocation", checkpoint))

@@ -1,23 +1,24 @@
 """Maintain monthly cost per runner class as job rows stream in.
 
 Each job contributes to one (month, os_category, is_slim) cell through its
-current best copy.  A keyed stateful step remembers that copy per job id and
-emits signed deltas when a better copy arrives (remove the old contribution,
-add the new one), so late copies replace rather than add.  Deltas of a
-micro-batch are folded into a small table that is written as a new version
-per batch.
+current best copy.  A keyed stateful processor (``transformWithState``, state
+in RocksDB) remembers that copy per job id and emits signed deltas when a
+better copy arrives (remove the old contribution, add the new one), so late
+copies replace rather than add.  State and emitted deltas commit together
+per micro-batch.  Deltas of a micro-batch are folded into a small table that
+is written as a new version per batch.
 """
 
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute, is_slim, os_category
 from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.schemas import STORED_COLUMNS
+from cimeter.streaming.state import use_rocksdb
 
 DELTA_SCHEMA = "month string, os_category string, is_slim boolean, job_runs long, billed_min long, cost_micros long"
 STATE_SCHEMA = "rank string, month string, os_category string, is_slim boolean, billed_min long, cost_micros long"
@@ -62,32 +63,39 @@ def contributions(rows: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
         billed.cast("long").alias("billed_min"), micros.alias("cost_micros"))
 
 
-def _update(key, batches, state):
-    """Per job id: keep the best copy; when it changes emit -old and +new contributions."""
-    prev = state.get if state.exists else None
-    best = prev
-    for pdf in batches:
-        i = int(pdf["rank"].values.argmax())
-        rank = pdf["rank"].iat[i]
-        if best is None or rank > best[0]:
-            month = pdf["month"].iat[i]
-            best = (rank, month if isinstance(month, str) else None, pdf["os_category"].iat[i],
-                    bool(pdf["is_slim"].iat[i]), int(pdf["billed_min"].iat[i]), int(pdf["cost_micros"].iat[i]))
-    if best is prev:
-        return
-    state.update(best)
-    out = []
-    if prev is not None and prev[1] is not None:
-        out.append((prev[1], prev[2], prev[3], -1, -prev[4], -prev[5]))
-    if best[1] is not None:
-        out.append((best[1], best[2], best[3], 1, best[4], best[5]))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "os_category", "is_slim", "job_runs", "billed_min", "cost_micros"])
+class BestCopy(StatefulProcessor):
+    """Per job id: remember the best copy seen; when it changes emit -old and +new contributions."""
+
+    def init(self, handle):
+        self.best = handle.getValueState("best", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        prev = self.best.get() if self.best.exists() else None
+        best = prev
+        for r in rows:
+            if best is None or r.rank > best[0]:
+                best = (r.rank, r.month, r.os_category, r.is_slim, r.billed_min, r.cost_micros)
+        if best is prev:
+            return iter([])
+        self.best.update(best)
+        out = []
+        if prev is not None and prev[1] is not None:
+            out.append(Row(month=prev[1], os_category=prev[2], is_slim=prev[3], job_runs=-1,
+                           billed_min=-prev[4], cost_micros=-prev[5]))
+        if best[1] is not None:
+            out.append(Row(month=best[1], os_category=best[2], is_slim=best[3], job_runs=1,
+                           billed_min=best[4], cost_micros=best[5]))
+        return iter(out)
+
+    def close(self):
+        pass
 
 
 def deltas(rows: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    return (contributions(rows, rates).groupBy("job_id")
-            .applyInPandasWithState(_update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    """Signed changes to (month, class) cells, one or two per job whose best copy changed."""
+    use_rocksdb(rows.sparkSession)
+    return contributions(rows, rates).groupBy("job_id").transformWithState(
+        BestCopy(), DELTA_SCHEMA, "Append", "None")
 
 
 def _latest_version(spark: SparkSession, table_path: str, before: int):

@@ -1,0 +1,17 @@
+"""State store settings for the keyed streaming queries."""
+
+from pyspark.sql import SparkSession
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep keyed state in RocksDB with changelog checkpoints.
+
+    The streaming jobs table holds one state entry per job id, as large as
+    the jobs table itself, so it must live off the JVM heap and checkpoint
+    only what changed per batch.  Applies to queries started afterwards; a
+    query keeps the provider recorded in its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
