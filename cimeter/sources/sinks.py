@@ -25,10 +25,10 @@ def csv_line(columns=SNAPSHOT_COLUMNS):
     return F.concat_ws(",", *[field(c) for c in columns])
 
 
-def _with_headers(rows: DataFrame, keys, header_keys: DataFrame = None) -> DataFrame:
+def _with_headers(rows: DataFrame, keys) -> DataFrame:
+    """Formatted lines plus one header line per distinct key, the header sorting first (_k = 0)."""
     lines = rows.select(*keys, F.lit(1).alias("_k"), csv_line().alias("value"))
-    heads = (header_keys if header_keys is not None else rows.select(*keys)).distinct()
-    heads = heads.select(*keys, F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
+    heads = rows.select(*keys).distinct().select(*keys, F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
     return heads.unionByName(lines)
 
 
