@@ -4,10 +4,9 @@ Lines are formatted with column expressions so the output is exact: an
 unquoted header, every non-NULL value double-quoted with inner quotes
 doubled, NULL as an empty field.  (The built-in CSV writer quotes NULLs and
 headers when asked to quote all values.)  The text writer then lays out one
-file per partition value.
+file per partition value; all of it runs in the JVM.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,32 +46,27 @@ def write_repo_snapshots(rows: DataFrame, outdir: str) -> DataFrame:
     return rows.groupBy("snapshot", "repo").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _header_first(batches):
-    """Prefix a partition's lines with the header, so every part file is a complete CSV file."""
-    first = True
-    for lines in batches:
-        if first:
-            yield pd.DataFrame({"value": [HEADER]})
-            first = False
-        yield lines
-
-
-def write_snapshot(rows: DataFrame, outdir: str, labels) -> DataFrame:
+def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None) -> DataFrame:
     """Replace each window's all-repository snapshot folder ``<outdir>/<label>/jobs_all.csv``.
 
-    The snapshot is a folder of part files written in parallel, each starting
-    with the header, plus one header-only part so that a window without rows
-    still reads back as an empty snapshot.  Overwrite replaces whatever the
-    label held.  ``labels`` are the windows being written (a handful per
-    ingest).  Returns one row per label with the number of records written.
+    The snapshot is written in parallel as ``files`` part files (default: the
+    session's shuffle partition count), each a complete CSV file: rows are
+    spread over parts by a hash of the record, every part gets one header
+    row that sorts first, and each part lands in its own ``part=<n>`` folder.
+    A window without rows therefore still reads back as an empty snapshot.
+    Overwrite replaces whatever the label held.  ``labels`` are the windows
+    being written (a handful per ingest).  Returns one row per label with the
+    number of records written.
     """
     spark = rows.sparkSession
-    header_only = spark.createDataFrame([(HEADER,)], "value string").coalesce(1)
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heads = spark.range(n).select(F.col("id").alias("part"), F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
     for label in labels:
-        lines = (rows.filter(F.col("snapshot") == F.lit(label)).select(csv_line().alias("value"))
-                 .mapInPandas(_header_first, "value string"))
-        (lines.union(header_only).write.mode("overwrite")
-         .text(f"{outdir.rstrip('/')}/{label}/jobs_all.csv"))
+        lines = rows.filter(F.col("snapshot") == F.lit(label)).select(
+            F.pmod(F.xxhash64(*SNAPSHOT_COLUMNS), F.lit(n)).alias("part"), F.lit(1).alias("_k"),
+            csv_line().alias("value"))
+        (heads.unionByName(lines).repartition(n, "part").sortWithinPartitions("part", "_k").drop("_k")
+         .write.mode("overwrite").partitionBy("part").text(f"{outdir.rstrip('/')}/{label}/jobs_all.csv"))
     label_df = spark.createDataFrame([(lb,) for lb in labels], "snapshot string")
     counts = rows.groupBy("snapshot").agg(F.count(F.lit(1)).alias("records"))
     return (label_df.join(counts, "snapshot", "left")

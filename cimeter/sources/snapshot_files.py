@@ -75,7 +75,7 @@ def _split_records(batches):
 def file_kind(path="path"):
     """'all' for an all-repository snapshot file, 'repo' for a per-repository one, else NULL."""
     p = F.col(path) if isinstance(path, str) else path
-    return (F.when(p.rlike(r"(^|/)jobs_all\.csv(/[^/]+)?$"), F.lit("all"))
+    return (F.when(p.rlike(r"(^|/)jobs_all\.csv(/.+)?$"), F.lit("all"))
             .when(p.rlike(r"(^|/)jobs_[^/]*\.csv$") | p.rlike(r"/repo=[^/]+/[^/]+$"), F.lit("repo")))
 
 
@@ -137,8 +137,8 @@ def read_snapshot_folder(spark: SparkSession, outdir: str) -> DataFrame:
     """Snapshot files under an output folder, one row per file, in the landed-files layout.
 
     Recognises ``<label>/jobs_all.csv`` and ``<label>/jobs_<owner>_<name>.csv``
-    files, ``<label>/jobs_all.csv/`` folders of part files, and per-repository
-    part files under ``snapshot=<label>/repo=<repo>/``.
+    files, ``<label>/jobs_all.csv/`` folders of part files (also nested one
+    level), and per-repository part files under ``snapshot=<label>/repo=<repo>/``.
     """
     raw = (spark.read.text(outdir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
            .select(F.col("_metadata.file_path").alias("path"),
@@ -146,6 +146,6 @@ def read_snapshot_folder(spark: SparkSession, outdir: str) -> DataFrame:
                    F.col("value").alias("content")))
     label = F.coalesce(
         F.nullif(F.regexp_extract("path", r"snapshot=([^/]+)/", 1), F.lit("")),
-        F.nullif(F.regexp_extract("path", r"/([^/]+)/jobs_[^/]*\.csv(/[^/]+)?$", 1), F.lit("")))
+        F.nullif(F.regexp_extract("path", r"/([^/]+)/jobs_[^/]*\.csv(/.+)?$", 1), F.lit("")))
     return (raw.filter(file_kind("path").isNotNull())
             .select(F.xxhash64("path").alias("file_id"), label.alias("snapshot"), "path", "written_at", "content"))

@@ -88,10 +88,12 @@ def test_write_and_read_back(spark, sf001, scratch):
     for back in (back_all, back_repo):
         assert back.select(rows.columns).exceptAll(rows).count() == 0
         assert rows.exceptAll(back.select(rows.columns)).count() == 0
-    first = sorted(os.listdir(os.path.join(scratch, labels[0], "jobs_all.csv")))
-    part = [f for f in first if f.startswith("part-")][0]
-    with open(os.path.join(scratch, labels[0], "jobs_all.csv", part)) as fh:
-        assert fh.readline().rstrip("\n") == HEADER
+    for root, _, names in os.walk(os.path.join(scratch, labels[0], "jobs_all.csv")):
+        for name in names:
+            if name.startswith("part-"):
+                with open(os.path.join(root, name)) as fh:
+                    text = fh.read()
+                assert text.startswith(HEADER + "\n") and text.count(HEADER) == 1
 
 
 def test_rewriting_one_repository_keeps_the_others(spark, sf001, scratch):
