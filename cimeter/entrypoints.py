@@ -316,8 +316,8 @@ def streaming_monthly_cost(spark: SparkSession, data_dir: str, root: str = None)
     from cimeter.streaming import jobs_dedup, monthly_cost
     root = root or work_path(spark, "streaming-monthly")
     rows = jobs_dedup.stream_stored_rows(spark, tables.landing_glob(data_dir, "snapshot_jobs"))
-    monthly_cost.start_monthly_cost(rows, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return monthly_cost.current_monthly_cost(spark, f"{root}/table")
+    monthly_cost.start_monthly_cost(rows, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return monthly_cost.current_monthly_cost(spark, f"{root}/state")
 
 
 def streaming_page_ingest(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:

@@ -1,61 +1,44 @@
-"""Keep the deduplicated jobs table current as stored rows keep arriving."""
+"""Keep the deduplicated jobs table current as stored rows keep arriving.
+
+Each micro-batch is merged into the stored job history with the same
+block-partitioned merge as batch ingest: only the job-id blocks the batch
+touches are read and rewritten.  The merge keeps, per job, the copy with the
+latest parsed completion (NULL last), then the greatest label; that is a
+maximum, so merging is idempotent and order-free, a late in-progress copy
+never displaces a completed one, and a replayed batch changes nothing.  The
+stored history itself is the state: the query keeps none of its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cimeter.functions.timestamps import parse_iso_utc
-from cimeter.operators.jobs import dedup_jobs
-from cimeter.plans.history import jobs_from_history
+from cimeter.plans.history import jobs_from_history, upsert_history
 from cimeter.schemas import STORED_COLUMNS, snapshot_schema
-from cimeter.streaming.state import use_rocksdb
 
 
 def stream_stored_rows(spark: SparkSession, source: str, max_files_per_trigger: int = None) -> DataFrame:
-    """Stored snapshot rows arriving as Parquet files under ``source``."""
+    """Stored snapshot rows arriving as Parquet files under ``source`` (a folder or glob)."""
     reader = spark.readStream.schema(snapshot_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
-def winners(rows: DataFrame) -> DataFrame:
-    """Streaming aggregate: per job_id, the preferred copy seen so far.
-
-    The preference is the batch deduplication order (latest parsed
-    completion, NULL last, then greatest label, then the other columns), a
-    maximum, so it is order-free and a late in-progress copy never displaces
-    a completed one.  State holds one row per job id.
-    """
-    others = [c for c in STORED_COLUMNS if c not in ("job_id", "snapshot", "job_completed_at")]
-    best = F.max(F.struct(parse_iso_utc("job_completed_at").alias("_completed_ts"), F.col("snapshot"),
-                          F.col("job_completed_at"), *[F.col(c) for c in others]))
-    return (rows.filter(F.col("repo").isNotNull()).groupBy("job_id").agg(best.alias("_w"))
-            .select(*[F.col("job_id") if c == "job_id" else F.col(f"_w.{c}").alias(c) for c in STORED_COLUMNS]))
-
-
-def _write_changes(changes_path: str):
-    def write(batch: DataFrame, batch_id: int):
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes_path))
-    return write
+def _merge_into(table_path: str):
+    def merge(batch: DataFrame, batch_id: int):
+        rows = batch.filter(F.col("repo").isNotNull()).select(*STORED_COLUMNS)
+        upsert_history(batch.sparkSession, table_path, rows)
+    return merge
 
 
 def start_jobs_dedup(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
                      processing_time: str = None):
-    """Start the query: changed winners of each micro-batch land under ``<table_path>/changes``."""
-    use_rocksdb(rows.sparkSession)
-    writer = (winners(rows).writeStream.outputMode("update")
-              .foreachBatch(_write_changes(f"{table_path.rstrip('/')}/changes"))
-              .option("checkpointLocation", checkpoint))
+    """Start the query; each micro-batch is upserted into the history at ``table_path``."""
+    writer = rows.writeStream.foreachBatch(_merge_into(table_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
 def current_jobs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The jobs table as of the last completed micro-batch.
-
-    Every change is the job's best copy at that time and bests only grow, so
-    the best over all changes of a job is its current copy.
-    """
-    changes = spark.read.parquet(f"{table_path.rstrip('/')}/changes").select(*STORED_COLUMNS)
-    return jobs_from_history(dedup_jobs(changes))
+    """The jobs table as of the last merged micro-batch."""
+    return jobs_from_history(spark.read.parquet(table_path).drop("id_block"))

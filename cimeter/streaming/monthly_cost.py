@@ -1,151 +1,109 @@
 """Maintain monthly cost per runner class as job rows stream in.
 
 Each job contributes to one (month, os_category, is_slim) cell through its
-current best copy.  A keyed stateful processor (``transformWithState``, state
-in RocksDB) remembers that copy per job id and emits signed deltas when a
-better copy arrives (remove the old contribution, add the new one), so late
-copies replace rather than add.  State and emitted deltas commit together
-per micro-batch.  Deltas of a micro-batch are folded into a small table that
-is written as a new version per batch.
+current best copy.  The stream keeps the job history (deduplicated, stored
+in job-id blocks); a micro-batch reads only the blocks its jobs fall in,
+takes each arriving job's previous best copy from there, merges, and turns
+the difference between new and previous best copies into signed deltas per
+cell: a later copy replaces its job's contribution instead of adding to it.
+The monthly table is small and written as a new version per batch before
+the history is merged; a replayed batch finds its version complete and only
+repeats the (idempotent) merge, so nothing is counted twice or lost.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute, is_slim, os_category
 from cimeter.functions.timestamps import parse_iso_utc
+from cimeter.operators.jobs import dedup_jobs
+from cimeter.plans.history import ID_BLOCK, upsert_history
 from cimeter.schemas import STORED_COLUMNS
-from cimeter.streaming.state import use_rocksdb
-
-DELTA_SCHEMA = "month string, os_category string, is_slim boolean, job_runs long, billed_min long, cost_micros long"
-STATE_SCHEMA = "rank string, month string, os_category string, is_slim boolean, billed_min long, cost_micros long"
-
-def _sortable(c, kind: str):
-    """Text whose byte order is the value order Spark uses for ``c``, NULL lowest."""
-    col = F.col(c) if isinstance(c, str) else c
-    if kind == "string":
-        body = F.concat(F.hex(F.encode(col, "UTF-8")), F.lit(" "))
-    elif kind == "timestamp":
-        body = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    else:
-        body = F.lpad((col.cast("decimal(20,0)") + F.lit(Decimal("9223372036854775808"))).cast("string"), 20, "0")
-    return F.when(col.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), body))
-
-
-def preference_rank():
-    """One string ordering copies exactly as deduplication's struct maximum does."""
-    others = [c for c in STORED_COLUMNS if c not in ("job_id", "snapshot", "job_completed_at")]
-    kinds = {"run_id": "number", "run_number": "number", "duration_sec": "number"}
-    parts = [_sortable(parse_iso_utc("job_completed_at"), "timestamp"), _sortable("snapshot", "string"),
-             _sortable("job_completed_at", "string")]
-    parts += [_sortable(c, kinds.get(c, "string")) for c in others]
-    return F.concat(*parts)
-
-
-def contributions(rows: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """Each arriving row as (job_id, rank, cell, amounts), all computed in the JVM.
-
-    ``rank`` orders copies exactly as batch deduplication does (parsed
-    completion, NULL lowest, then label, then the remaining columns), so the
-    streamed winner is the batch winner even among tied copies.
-    """
-    rank = preference_rank()
+from cimeter.session import path_exists
+
+CELL = ["month", "os_category", "is_slim"]
+AMOUNTS = ["job_runs", "billed_min", "cost_micros"]
+
+
+def cells(rows: DataFrame, sign: int, rates: Rates = DEFAULT_RATES) -> DataFrame:
+    """The (month, class) cell and signed amounts each stored row contributes; no month, no cell."""
     run_ts = parse_iso_utc("run_started_at")
-    month = F.when(run_ts.isNotNull(), F.format_string("%04d-%02d", F.year(run_ts), F.month(run_ts)))
     billed = billed_minutes("duration_sec")
     cat, slim = os_category("runner_os"), is_slim("runner_label")
     micros = (billed.cast("decimal(20,0)") * cost_per_minute(cat, slim, rates) * F.lit(1000000)).cast("long")
-    return rows.filter(F.col("repo").isNotNull()).select(
-        "job_id", rank.alias("rank"), month.alias("month"), cat.alias("os_category"), slim.alias("is_slim"),
-        billed.cast("long").alias("billed_min"), micros.alias("cost_micros"))
-
-
-class BestCopy(StatefulProcessor):
-    """Per job id: remember the best copy seen; when it changes emit -old and +new contributions."""
-
-    def init(self, handle):
-        self.best = handle.getValueState("best", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues):
-        prev = self.best.get() if self.best.exists() else None
-        best = prev
-        for r in rows:
-            if best is None or r.rank > best[0]:
-                best = (r.rank, r.month, r.os_category, r.is_slim, r.billed_min, r.cost_micros)
-        if best is prev:
-            return iter([])
-        self.best.update(best)
-        out = []
-        if prev is not None and prev[1] is not None:
-            out.append(Row(month=prev[1], os_category=prev[2], is_slim=prev[3], job_runs=-1,
-                           billed_min=-prev[4], cost_micros=-prev[5]))
-        if best[1] is not None:
-            out.append(Row(month=best[1], os_category=best[2], is_slim=best[3], job_runs=1,
-                           billed_min=best[4], cost_micros=best[5]))
-        return iter(out)
-
-    def close(self):
-        pass
-
-
-def deltas(rows: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """Signed changes to (month, class) cells, one or two per job whose best copy changed."""
-    use_rocksdb(rows.sparkSession)
-    return contributions(rows, rates).groupBy("job_id").transformWithState(
-        BestCopy(), DELTA_SCHEMA, "Append", "None")
-
-
-def _latest_version(spark: SparkSession, table_path: str, before: int):
+    return (rows.filter(run_ts.isNotNull())
+            .select(F.format_string("%04d-%02d", F.year(run_ts), F.month(run_ts)).alias("month"),
+                    cat.alias("os_category"), slim.alias("is_slim"),
+                    F.lit(sign).cast("long").alias("job_runs"), (billed.cast("long") * sign).alias("billed_min"),
+                    (micros * sign).alias("cost_micros")))
+
+
+def _versions(spark: SparkSession, table_path: str) -> list:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    best = None
+        return []
+    out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if v < before and (best is None or v > best):
-                best = v
-    return best
+            out.append(int(name[2:]))
+    return sorted(out)
+
 
+def _fold(root: str, rates: Rates, id_block: int):
+    history, monthly = f"{root}/history", f"{root}/monthly"
 
-def _fold(table_path: str):
     def fold(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        prev_v = _latest_version(spark, table_path, batch_id)
-        cells = batch
-        if prev_v is not None:
-            cells = spark.read.parquet(f"{table_path}/v={prev_v}").unionByName(batch)
-        (cells.groupBy("month", "os_category", "is_slim")
-         .agg(*[F.sum(c).alias(c) for c in ("job_runs", "billed_min", "cost_micros")])
-         .filter(F.col("job_runs") != 0).coalesce(1)
-         .write.mode("overwrite").parquet(f"{table_path}/v={batch_id}"))
+        rows = batch.filter(F.col("repo").isNotNull()).select(*STORED_COLUMNS).persist()
+        done = _versions(spark, monthly)
+        if batch_id not in done:
+            ids = rows.select("job_id").distinct()
+            previous = spark.createDataFrame([], rows.schema)
+            if path_exists(spark, history):
+                blocks = [r.b for r in ids.select(F.floor(F.col("job_id") / id_block).cast("long").alias("b"))
+                          .distinct().collect()]
+                keep = F.col("id_block").isin([b for b in blocks if b is not None])
+                if None in blocks:
+                    keep = keep | F.col("id_block").isNull()
+                stored = spark.read.parquet(history).filter(keep).drop("id_block")
+                previous = stored.join(ids, stored["job_id"].eqNullSafe(ids["job_id"]), "left_semi")
+            current = dedup_jobs(previous.unionByName(rows))
+            delta = cells(current, 1, rates).unionByName(cells(previous, -1, rates))
+            before = [v for v in done if v < batch_id]
+            if before:
+                delta = spark.read.parquet(f"{monthly}/v={before[-1]}").unionByName(delta)
+            (delta.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in AMOUNTS])
+             .filter(F.col("job_runs") != 0).coalesce(1)
+             .write.mode("overwrite").parquet(f"{monthly}/v={batch_id}"))
+        upsert_history(spark, history, rows, id_block=id_block)
+        rows.unpersist()
     return fold
 
 
-def start_monthly_cost(rows: DataFrame, table_path: str, checkpoint: str, rates: Rates = DEFAULT_RATES,
-                       available_now: bool = True, processing_time: str = None):
-    """Start the query; each micro-batch writes a new version ``<table_path>/v=<batch id>``."""
-    writer = (deltas(rows, rates).writeStream.outputMode("append")
-              .foreachBatch(_fold(table_path.rstrip("/"))).option("checkpointLocation", checkpoint))
+def start_monthly_cost(rows: DataFrame, root: str, checkpoint: str, rates: Rates = DEFAULT_RATES,
+                       available_now: bool = True, processing_time: str = None, id_block: int = ID_BLOCK):
+    """Start the query; it keeps ``<root>/history`` and versions ``<root>/monthly/v=<batch id>``."""
+    writer = rows.writeStream.foreachBatch(_fold(root.rstrip("/"), rates, id_block)).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def current_monthly_cost(spark: SparkSession, table_path: str) -> DataFrame:
+def current_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost per runner class as of the last completed micro-batch."""
-    v = _latest_version(spark, table_path.rstrip("/"), 1 << 62)
-    if v is None:
+    monthly = f"{root.rstrip('/')}/monthly"
+    versions = _versions(spark, monthly)
+    if not versions:
         return spark.createDataFrame([], "month string, os_category string, is_slim boolean, job_runs bigint, "
                                          "billed_min bigint, est_cost_usd decimal(38,2)")
-    cells = spark.read.parquet(f"{table_path.rstrip('/')}/v={v}")
+    table = spark.read.parquet(f"{monthly}/v={versions[-1]}")
     cost = (F.col("cost_micros").cast("decimal(38,0)") / F.lit(Decimal(1000000))).cast("decimal(38,6)")
-    return (cells.select("month", "os_category", "is_slim", F.col("job_runs").cast("bigint").alias("job_runs"),
+    return (table.select(*CELL, F.col("job_runs").cast("bigint").alias("job_runs"),
                          F.col("billed_min").cast("bigint").alias("billed_min"),
                          F.round(cost, 2).cast("decimal(38,2)").alias("est_cost_usd"))
-            .orderBy("month", "os_category", "is_slim"))
+            .orderBy(*CELL))

@@ -40,8 +40,19 @@ def test_monthly_cost_stream_replaces_late_copies(spark, sf0001, scratch):
     src = f"{scratch}/src"
     land_in_pieces(rows, src, 3, "snapshot")
     stream = jobs_dedup.stream_stored_rows(spark, f"{src}/piece-*", max_files_per_trigger=1)
-    monthly_cost.start_monthly_cost(stream, f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
-    got = monthly_cost.current_monthly_cost(spark, f"{scratch}/table")
+    monthly_cost.start_monthly_cost(stream, f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+    got = monthly_cost.current_monthly_cost(spark, f"{scratch}/state")
+    assert same(got, reports.monthly_trend(jobs_from_rows(rows)))
+
+
+def test_monthly_cost_replayed_batch_counts_once(spark, sf0001, scratch):
+    rows = snapshot_rows(spark, sf0001).filter(F.col("job_id").isNotNull())
+    fold = monthly_cost._fold(f"{scratch}/state", monthly_cost.DEFAULT_RATES, monthly_cost.ID_BLOCK)
+    first, second = rows.filter(F.col("snapshot") < "2025-04"), rows.filter(F.col("snapshot") >= "2025-04")
+    fold(first, 0)
+    fold(second, 1)
+    fold(second, 1)
+    got = monthly_cost.current_monthly_cost(spark, f"{scratch}/state")
     assert same(got, reports.monthly_trend(jobs_from_rows(rows)))
 
 
