@@ -46,11 +46,12 @@ def write_repo_snapshots(rows: DataFrame, outdir: str) -> DataFrame:
     return rows.groupBy("snapshot", "repo").agg(F.count(F.lit(1)).alias("records"))
 
 
-def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None) -> DataFrame:
+def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None,
+                   records_per_file: int = 1_000_000) -> DataFrame:
     """Replace each window's all-repository snapshot folder ``<outdir>/<label>/jobs_all.csv``.
 
-    The snapshot is written in parallel as ``files`` part files (default: the
-    session's shuffle partition count), each a complete CSV file: rows are
+    The snapshot is written in parallel as ``files`` part files (default: one
+    per ``records_per_file`` records of the window), each a complete CSV file: rows are
     spread over parts by a hash of the record, every part gets one header
     row that sorts first, and each part lands in its own ``part=<n>`` folder.
     A window without rows therefore still reads back as an empty snapshot.
@@ -59,10 +60,11 @@ def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None) -> D
     number of records written.
     """
     spark = rows.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heads = spark.range(n).select(F.col("id").alias("part"), F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
     for label in labels:
-        lines = rows.filter(F.col("snapshot") == F.lit(label)).select(
+        window = rows.filter(F.col("snapshot") == F.lit(label))
+        n = files or max(1, -(-window.count() // records_per_file))
+        heads = spark.range(n).select(F.col("id").alias("part"), F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
+        lines = window.select(
             F.pmod(F.xxhash64(*SNAPSHOT_COLUMNS), F.lit(n)).alias("part"), F.lit(1).alias("_k"),
             csv_line().alias("value"))
         (heads.unionByName(lines).repartition(n, "part").sortWithinPartitions("part", "_k").drop("_k")
