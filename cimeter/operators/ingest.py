@@ -102,8 +102,8 @@ def distinct_runs(run_pages: DataFrame) -> DataFrame:
     return _distinct_runs(_listed_runs(run_pages)).select("repo", "run_id", *RUN_COLUMNS)
 
 
-def _distinct_jobs(job_pages: DataFrame, order) -> DataFrame:
-    return _first_listing(_listed_jobs(job_pages), ["job_id"], order,
+def _distinct_jobs(job_listings: DataFrame, order) -> DataFrame:
+    return _first_listing(job_listings, ["job_id"], order,
                           ["repo", "run_id"] + [c for c in JOB_COLUMNS if c != "job_id"])
 
 
@@ -115,7 +115,7 @@ def _attach_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def run_job_join(run_pages: DataFrame, job_pages: DataFrame) -> DataFrame:
     """The 18 snapshot columns per job whose run is listed (runs unfiltered)."""
-    jobs = _distinct_jobs(job_pages, ["fetched_at", "page", "page_id", "position"])
+    jobs = _distinct_jobs(_listed_jobs(job_pages), ["fetched_at", "page", "page_id", "position"])
     return _attach_runs(distinct_runs(run_pages), jobs).select(*SNAPSHOT_COLUMNS)
 
 
@@ -127,16 +127,31 @@ def window_label(since="since", until="until"):
     return F.when(first == last, first_s).otherwise(F.concat(first_s, F.lit("_"), F.date_format(last, "yyyy-MM-dd")))
 
 
-def kept_runs(run_pages: DataFrame) -> DataFrame:
+def run_listings(run_pages: DataFrame) -> DataFrame:
+    """One row per listed run with its page's request and fetch fields."""
+    return _listed_runs(run_pages)
+
+
+def job_listings(job_pages: DataFrame) -> DataFrame:
+    """One row per listed job with its page's fetch fields."""
+    return _listed_jobs(job_pages)
+
+
+def kept_runs(listings: DataFrame) -> DataFrame:
     """Runs that pass the window and status filter, one per (repo, run_id), with the window label."""
-    listed = _run_kept(_listed_runs(run_pages)).withColumn("snapshot", window_label())
+    listed = _run_kept(listings).withColumn("snapshot", window_label())
     return _distinct_runs(listed, extra=["snapshot"])
 
 
+def ingest_listings(runs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Flat snapshot rows from run and job listings: one per distinct job of a kept run."""
+    first_jobs = _distinct_jobs(jobs, ["fetched_at", "page", "position", "page_id"])
+    return _attach_runs(kept_runs(runs), first_jobs).select("snapshot", *SNAPSHOT_COLUMNS)
+
+
 def ingest_rows(run_pages: DataFrame, job_pages: DataFrame) -> DataFrame:
     """Flat snapshot rows of one landed window: one per distinct job of a kept run, text unchanged."""
-    jobs = _distinct_jobs(job_pages, ["fetched_at", "page", "position", "page_id"])
-    return _attach_runs(kept_runs(run_pages), jobs).select("snapshot", *SNAPSHOT_COLUMNS)
+    return ingest_listings(_listed_runs(run_pages), _listed_jobs(job_pages))
 
 
 def ingest_counts(manifest_repos: DataFrame, run_pages: DataFrame, rows: DataFrame) -> DataFrame:

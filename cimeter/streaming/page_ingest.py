@@ -1,22 +1,23 @@
 """Flatten landed API pages into snapshot job rows as pages arrive.
 
 Run pages and job pages arrive as two file streams in any order.  They are
-unioned into one stream (so one micro-batch sees both kinds consistently),
-each batch lands its pages under a batch-keyed partition, and ingest rows
-are recomputed only for the runs the batch touched, from every landed page
-of those runs.  Job pages that arrive before their run page therefore wait
-in the landed table until the run page's batch picks them up.
+unioned into one stream (so one micro-batch sees both kinds consistently).
+Each batch flattens its pages into run and job listings and lands them
+partitioned by blocks of run ids; ingest rows are then recomputed only for
+the runs the batch touched, reading only the blocks those runs fall in.  Job
+pages that arrive before their run page wait in the landed listings until
+the run page's batch picks them up.  Every output is keyed by batch id, so a
+replayed batch overwrites its own output instead of adding to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cimeter.operators.ingest import ingest_rows
+from cimeter.operators.ingest import ingest_listings, job_listings, run_listings
 from cimeter.schemas import JOB_PAGES_SCHEMA, RUN_PAGES_SCHEMA, SNAPSHOT_COLUMNS, snapshot_schema
 from cimeter.session import path_exists
 
-PAGE_FIELDS = ["kind", "page_id", "repo", "run_id", "request_status", "since", "until", "page",
-               "fetched_at", "workflow_runs", "jobs"]
+RUN_BLOCK = 10_000_000
 
 
 def page_stream(spark: SparkSession, run_source: str, job_source: str, max_files_per_trigger: int = None) -> DataFrame:
@@ -38,50 +39,56 @@ def page_stream(spark: SparkSession, run_source: str, job_source: str, max_files
 
 
 def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Pages landed so far (none yet is an empty table of the page layout)."""
+    """What has landed at ``path`` so far (nothing yet is an empty table of ``schema``)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _process(root: str):
-    landed_runs, landed_jobs, out = f"{root}/landed_run_pages", f"{root}/landed_job_pages", f"{root}/rows"
+def _block(run_block: int):
+    return F.floor(F.col("run_id") / F.lit(run_block)).cast("long")
+
+
+def _process(root: str, run_block: int):
+    landed_runs, landed_jobs, out = f"{root}/run_listings", f"{root}/job_listings", f"{root}/rows"
 
     def land(df: DataFrame, path: str, batch_id: int):
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        (df.withColumn("block", _block(run_block)).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("block", "batch_id").parquet(path))
 
     def process(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         batch = batch.persist()
-        run_cols = [f.name for f in RUN_PAGES_SCHEMA.fields]
-        job_cols = [f.name for f in JOB_PAGES_SCHEMA.fields]
-        land(batch.filter(F.col("kind") == "run").select(*run_cols), landed_runs, batch_id)
-        land(batch.filter(F.col("kind") == "job").select(*job_cols), landed_jobs, batch_id)
-        touched = (batch.filter(F.col("kind") == "run")
-                   .select("repo", F.explode("workflow_runs.id").alias("run_id"))
-                   .unionByName(batch.filter(F.col("kind") == "job").select("repo", "run_id"))
-                   .distinct())
-        run_pages = _landed(spark, landed_runs, RUN_PAGES_SCHEMA)
-        job_pages = _landed(spark, landed_jobs, JOB_PAGES_SCHEMA)
-        # Run pages that list a touched run, and job pages of touched runs.
-        listing = run_pages.select("page_id", F.explode("workflow_runs.id").alias("run_id"), "repo")
-        run_page_ids = listing.join(touched, ["repo", "run_id"], "left_semi").select("page_id").distinct()
-        rp = run_pages.join(run_page_ids, "page_id", "left_semi")
-        jp = job_pages.join(touched, ["repo", "run_id"], "left_semi")
-        rows = ingest_rows(rp, jp).join(touched, ["repo", "run_id"], "left_semi")
+        runs = run_listings(batch.filter(F.col("kind") == "run").select(*RUN_PAGES_SCHEMA.fieldNames()))
+        jobs = job_listings(batch.filter(F.col("kind") == "job").select(*JOB_PAGES_SCHEMA.fieldNames()))
+        land(runs, landed_runs, batch_id)
+        land(jobs, landed_jobs, batch_id)
+        touched = runs.select("repo", "run_id").unionByName(jobs.select("repo", "run_id")).distinct().persist()
+        blocks = [r.b for r in touched.select(_block(run_block).alias("b")).distinct().collect()]
+        keep = F.col("block").isin([b for b in blocks if b is not None])
+        if None in blocks:
+            keep = keep | F.col("block").isNull()
+        run_schema = runs.schema.add("block", "long").add("batch_id", "integer")
+        job_schema = jobs.schema.add("block", "long").add("batch_id", "integer")
+        all_runs = _landed(spark, landed_runs, run_schema).filter(keep).drop("block", "batch_id")
+        all_jobs = _landed(spark, landed_jobs, job_schema).filter(keep).drop("block", "batch_id")
+        rows = ingest_listings(all_runs.join(touched, ["repo", "run_id"], "left_semi"),
+                               all_jobs.join(touched, ["repo", "run_id"], "left_semi"))
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
         # Record which runs this batch recomputed, including runs that now give no rows.
         (touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/touched"))
+        touched.unpersist()
         batch.unpersist()
     return process
 
 
 def start_page_ingest(pages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                      processing_time: str = None):
-    writer = pages.writeStream.foreachBatch(_process(root.rstrip("/"))).option("checkpointLocation", checkpoint)
+                      processing_time: str = None, run_block: int = RUN_BLOCK):
+    writer = pages.writeStream.foreachBatch(_process(root.rstrip("/"), run_block)).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
