@@ -17,6 +17,7 @@ HEADER = ",".join(SNAPSHOT_COLUMNS)
 
 
 def record(job_id, job_name="lint", group="Default", run_start="2025-01-31T23:59:00Z"):
+    """One quoted snapshot record of a made-up repository and job."""
     values = ["acme/api", "CI", "ci.yml", "9000000001", "7", "push", "main", run_start, str(job_id), job_name,
               "ubuntu-latest", "ubuntu-latest", group, "completed", "success", "2025-01-31T23:59:30Z",
               "2025-02-01T00:00:31Z", "61"]
