@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cimeter.operators.jobs import jobs_from_rows, snapshot_scan
+from cimeter.session import work_path
 from cimeter.sources.tables import snapshot_rows
 
 _LOCK = threading.Lock()
@@ -13,16 +14,22 @@ _BUILT: dict = {}
 
 
 def build_jobs_table(rows: DataFrame, repo_pattern: str = "%", persist: bool = True,
-                     view_name: str = "jobs") -> DataFrame:
+                     view_name: str = "jobs", table_path: str = None) -> DataFrame:
     """Deduplicated, typed jobs with billed minutes and runner classes.
 
-    The table is persisted (memory, spilling to disk) so the reports that
-    follow scan it instead of re-reading and re-deduplicating the snapshots,
-    and registered as a temporary view for ad hoc SQL.  A lost cached block is
-    recomputed from the Parquet scan, whose lineage is one aggregate deep.
+    The table is materialised once so the reports that follow scan it
+    instead of re-reading and re-deduplicating the snapshots, and registered
+    as a temporary view for ad hoc SQL.  By default it is persisted (memory,
+    spilling to disk); a lost block is recomputed from the scan and one
+    shuffle.  With ``table_path`` (shared storage) it is written as Parquet
+    and read back instead: on a large cluster that survives executor loss
+    without recomputation and gives every report Parquet column pruning.
     """
     jobs = jobs_from_rows(rows, repo_pattern)
-    if persist:
+    if table_path:
+        jobs.write.mode("overwrite").parquet(table_path)
+        jobs = rows.sparkSession.read.parquet(table_path)
+    elif persist:
         jobs = jobs.persist(StorageLevel.MEMORY_AND_DISK)
     if view_name:
         jobs.createOrReplaceTempView(view_name)
@@ -30,10 +37,12 @@ def build_jobs_table(rows: DataFrame, repo_pattern: str = "%", persist: bool = T
 
 
 def jobs_table(spark: SparkSession, data_dir: str, repo_pattern: str = "%", glob: str = "*") -> DataFrame:
-    """The persisted jobs table of the stored snapshots under ``data_dir``.
+    """The materialised jobs table of the stored snapshots under ``data_dir``.
 
     Reports of one session share a single build per (folder, scope), as a
-    report run shares one table; ``release_jobs_table`` drops it.
+    report run shares one table; ``release_jobs_table`` drops it.  Setting
+    ``cimeter.jobsTable.storage`` to ``table`` writes it as Parquet under the
+    shared checkpoint folder instead of caching it.
     """
     key = (spark.sparkContext.applicationId, data_dir, repo_pattern, glob)
     with _LOCK:
@@ -42,7 +51,9 @@ def jobs_table(spark: SparkSession, data_dir: str, repo_pattern: str = "%", glob
             rows = snapshot_rows(spark, data_dir)
             if glob != "*":
                 rows = snapshot_scan(rows, glob)
-            jobs = build_jobs_table(rows, repo_pattern)
+            as_table = spark.conf.get("cimeter.jobsTable.storage", "cache") == "table"
+            jobs = build_jobs_table(rows, repo_pattern,
+                                    table_path=work_path(spark, "jobs-table") if as_table else None)
             _BUILT[key] = jobs
     return jobs
 

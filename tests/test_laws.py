@@ -56,3 +56,11 @@ def test_upsert_in_place_twice_changes_nothing(spark, sf0001, scratch):
     stored_ids = {r.job_id for r in rows.select("job_id").distinct().collect()}
     assert {r.job_id for r in second} == stored_ids
     assert same(jobs_from_history(spark.read.parquet(path).drop("id_block")), jobs_from_rows(rows))
+
+
+def test_jobs_table_as_parquet_equals_cached(spark, sf0001, scratch):
+    from cimeter.plans.jobs_table import build_jobs_table
+    rows = snapshot_rows(spark, sf0001)
+    cached = build_jobs_table(rows, view_name=None)
+    written = build_jobs_table(rows, view_name=None, table_path=f"{scratch}/jobs")
+    assert same(cached, written)
