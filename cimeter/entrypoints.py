@@ -23,6 +23,7 @@ def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the jobs table and its building blocks -------------------------------------------
 
 def build_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated, typed jobs table, materialised once and shared as the view 'jobs'."""
     return _jobs(spark, data_dir)
 
 
@@ -35,14 +36,17 @@ def dedup_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_filter(spark: SparkSession, data_dir: str, pattern: str = "quillmark/%") -> DataFrame:
+    """Stored rows of the repositories matching a LIKE pattern (here one owner's repositories)."""
     return jobs_ops.repo_filter(tables.snapshot_rows(spark, data_dir), pattern)
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, glob: str = "2025-01*") -> DataFrame:
+    """Stored rows of the snapshot labels matching a glob (here every January 2025 label)."""
     return jobs_ops.snapshot_scan(tables.snapshot_rows(spark, data_dir), glob)
 
 
 def job_search(spark: SparkSession, data_dir: str, pattern: str = "%lint%") -> DataFrame:
+    """Jobs whose name matches a LIKE pattern (here lint jobs)."""
     return jobs_ops.job_search(_jobs(spark, data_dir), pattern)
 
 
