@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cimeter.operators import ingest
@@ -55,14 +56,22 @@ def test_reversed_columns_missing_group_and_malformed(spark):
     assert bad_records == [(2, 2, 17, 18), (2, 3, 19, 18)]
 
 
-def test_parse_matches_python_csv_on_landed_files(spark, sf001):
-    files = read_files(spark, sf001)
-    got = snapshot_files.union_snapshots(files).count()
-    expected = 0
-    for row in files.select("content").toLocalIterator():
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_matches_python_csv_on_landed_files(spark, data_root, folder):
+    files = read_files(spark, os.path.join(data_root, folder))
+    got = snapshot_files.union_snapshots(files).select("file_id", "job_id", "job_name", "runner_group").collect()
+    expected, bad = [], 0
+    for row in files.select("file_id", "content").toLocalIterator():
         recs = [r for r in csv.reader(io.StringIO(row.content, newline="")) if r]
-        expected += sum(1 for r in recs[1:] if len(r) == len(recs[0]))
-    assert got == expected
+        index = {name: i for i, name in enumerate(recs[0])}
+        for r in recs[1:]:
+            if len(r) != len(recs[0]):
+                bad += 1
+                continue
+            pick = [r[index[c]] if c in index else "" for c in ("job_id", "job_name", "runner_group")]
+            expected.append((row.file_id, int(pick[0]) if pick[0] else None, pick[1] or None, pick[2] or None))
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert snapshot_files.malformed_records(files).count() == bad
 
 
 def test_glob_must_match_a_label(spark):
