@@ -41,17 +41,17 @@ def cells(rows: DataFrame, sign: int, rates: Rates = DEFAULT_RATES) -> DataFrame
 
 
 def _versions(spark: SparkSession, table_path: str) -> list:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
+    """Batch ids whose monthly version is complete, from the commit markers written after each."""
+    commits = f"{table_path}/_commits"
+    if not path_exists(spark, commits):
         return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(r.batch_id for r in spark.read.parquet(commits).select("batch_id").distinct().collect())
+
+
+def _commit(spark: SparkSession, table_path: str, batch_id: int) -> None:
+    (spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("committed_at", F.current_timestamp())
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{table_path}/_commits"))
 
 
 def _fold(root: str, rates: Rates, id_block: int):
@@ -80,6 +80,7 @@ def _fold(root: str, rates: Rates, id_block: int):
             (delta.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in AMOUNTS])
              .filter(F.col("job_runs") != 0).coalesce(1)
              .write.mode("overwrite").parquet(f"{monthly}/v={batch_id}"))
+            _commit(spark, monthly, batch_id)
         upsert_history(spark, history, rows, id_block=id_block)
         rows.unpersist()
     return fold
