@@ -86,3 +86,13 @@ def test_price_list_join_matches_rate_rule(spark):
                                 ("macOS", False)], "os_category string, is_slim boolean")
     joined = join_rates(df, pricing_table(spark)).withColumn("rule", billing.cost_per_minute())
     assert joined.filter(F.col("rule") != F.col("cost_per_min")).count() == 0
+
+
+def test_custom_price_list_falls_back_to_standard_linux(spark):
+    from cimeter.operators.runners import join_rates
+    # A made-up price list that prices only Windows.
+    prices = spark.createDataFrame([("Windows", "standard", Decimal("0.008"))],
+                                   "os_category string, runner_type string, cost_per_min decimal(10,6)")
+    df = spark.createDataFrame([("Windows", False), ("macOS", False)], "os_category string, is_slim boolean")
+    got = {r.os_category: r.cost_per_min for r in join_rates(df, prices).collect()}
+    assert got == {"Windows": Decimal("0.008000"), "macOS": Decimal("0.006000")}
