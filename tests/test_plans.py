@@ -25,3 +25,19 @@ def test_prefix_patterns_reach_the_parquet_scan(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_text(runners.runner_classes(snapshot_rows(spark, sf0001)))
     assert "ReadSchema: struct<runner_label:string,runner_os:string>" in plan
+
+
+def test_concurrency_peak_shuffles_events_once(spark, sf0001):
+    from cimeter.operators.jobs import jobs_from_rows
+    from cimeter.operators.sequences import concurrent_jobs_peak
+    plan = plan_text(concurrent_jobs_peak(jobs_from_rows(snapshot_rows(spark, sf0001))))
+    after_table = plan.split("Exchange hashpartitioning(job_id")[0]
+    assert after_table.count("Exchange") <= 3
+
+
+def test_streak_windows_never_span_a_whole_job(spark, sf0001):
+    from cimeter.operators.jobs import jobs_from_rows
+    from cimeter.operators.sequences import failure_streaks
+    plan = plan_text(failure_streaks(jobs_from_rows(snapshot_rows(spark, sf0001))))
+    row_windows = [line for line in plan.split("\n") if "Window [sum(_w0" in line]
+    assert row_windows and all("chunk" in line for line in row_windows)
