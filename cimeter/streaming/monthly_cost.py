@@ -40,12 +40,15 @@ def cells(rows: DataFrame, sign: int, rates: Rates = DEFAULT_RATES) -> DataFrame
                     (micros * sign).alias("cost_micros")))
 
 
-def _versions(spark: SparkSession, table_path: str) -> list:
-    """Batch ids whose monthly version is complete, from the commit markers written after each."""
+def _committed(spark: SparkSession, table_path: str, batch_id: int):
+    """(whether ``batch_id`` is committed, latest committed batch before it), from the commit markers."""
     commits = f"{table_path}/_commits"
     if not path_exists(spark, commits):
-        return []
-    return sorted(r.batch_id for r in spark.read.parquet(commits).select("batch_id").distinct().collect())
+        return False, None
+    b = F.col("batch_id")
+    row = spark.read.parquet(commits).agg(
+        F.max((b == batch_id).cast("int")).alias("done"), F.max(F.when(b < batch_id, b)).alias("prev")).first()
+    return bool(row.done), row.prev
 
 
 def _commit(spark: SparkSession, table_path: str, batch_id: int) -> None:
@@ -60,8 +63,8 @@ def _fold(root: str, rates: Rates, id_block: int):
     def fold(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         rows = batch.filter(F.col("repo").isNotNull()).select(*STORED_COLUMNS).persist()
-        done = _versions(spark, monthly)
-        if batch_id not in done:
+        done, prev = _committed(spark, monthly, batch_id)
+        if not done:
             ids = rows.select("job_id").distinct()
             previous = spark.createDataFrame([], rows.schema)
             if path_exists(spark, history):
@@ -74,9 +77,8 @@ def _fold(root: str, rates: Rates, id_block: int):
                 previous = stored.join(ids, stored["job_id"].eqNullSafe(ids["job_id"]), "left_semi")
             current = dedup_jobs(previous.unionByName(rows))
             delta = cells(current, 1, rates).unionByName(cells(previous, -1, rates))
-            before = [v for v in done if v < batch_id]
-            if before:
-                delta = spark.read.parquet(f"{monthly}/v={before[-1]}").unionByName(delta)
+            if prev is not None:
+                delta = spark.read.parquet(f"{monthly}/v={prev}").unionByName(delta)
             (delta.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in AMOUNTS])
              .filter(F.col("job_runs") != 0).coalesce(1)
              .write.mode("overwrite").parquet(f"{monthly}/v={batch_id}"))
@@ -98,11 +100,11 @@ def start_monthly_cost(rows: DataFrame, root: str, checkpoint: str, rates: Rates
 def current_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost per runner class as of the last completed micro-batch."""
     monthly = f"{root.rstrip('/')}/monthly"
-    versions = _versions(spark, monthly)
-    if not versions:
+    _, latest = _committed(spark, monthly, 1 << 62)
+    if latest is None:
         return spark.createDataFrame([], "month string, os_category string, is_slim boolean, job_runs bigint, "
                                          "billed_min bigint, est_cost_usd decimal(38,2)")
-    table = spark.read.parquet(f"{monthly}/v={versions[-1]}")
+    table = spark.read.parquet(f"{monthly}/v={latest}")
     cost = (F.col("cost_micros").cast("decimal(38,0)") / F.lit(Decimal(1000000))).cast("decimal(38,6)")
     return (table.select(*CELL, F.col("job_runs").cast("bigint").alias("job_runs"),
                          F.col("billed_min").cast("bigint").alias("billed_min"),
