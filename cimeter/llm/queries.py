@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cimeter.llm import byte_bpe, mixing, personal_data, quality, simhash
+from cimeter.llm import (
+    backoff, byte_bpe, chat, mixing, personal_data, quality, simhash, toxicity, vector_search, web_archive,
+)
 from cimeter.llm.storage import staged
 from cimeter.sources.tables import read_table
 
@@ -45,3 +47,39 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it passes."""
     judged = quality.with_verdict(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
     return judged.select("doc_id", "quality.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that a third of the labelled ones never taught."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.train_model(*toxicity.training_sample(documents, labels.filter(~held_out)))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as training texts, described by what is read back from them."""
+    formatted = chat.format_best(chat.as_replies(conversations)).withColumn("turns", chat.read_turns(F.col("formatted")))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join(chat.read_learned(F.col("formatted"), F.col("loss_spans")), "")
+    return formatted.withColumn("learned", learned).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its record in a web archive tells it."""
+    return web_archive.archive_round_trip(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of the whole corpus."""
+    return backoff.score(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one by inner product."""
+    rows = staged(vector_search.quantised(read_table(spark, data_dir, "embeddings")), "vectors")
+    return vector_search.top_k(rows.filter("vec_id % 50 = 0"), rows)
