@@ -130,11 +130,14 @@ def mix(documents: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float
 
 
 def take_mix(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with each row as often as the mix takes it; the columns stay as they are."""
+    """``documents`` with each row as often as the mix takes it; the columns stay as they are.
+
+    The decisions are as many as the documents, so they are merged, never broadcast.
+    """
     decisions = mix(documents, **options).filter("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
     taken = documents.withColumn("_words", word_count()).join(
-        decisions.withColumnRenamed("copies", "_copies"),
+        decisions.withColumnRenamed("copies", "_copies").hint("merge"),
         F.expr("doc_id <=> _id AND source <=> _source AND _words = _size"))
     return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*[F.col(f"`{c}`") for c in documents.columns]))
