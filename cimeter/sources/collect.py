@@ -15,6 +15,7 @@ import json
 import time
 import urllib.parse
 import urllib.request
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,9 +52,9 @@ def _page_id(*parts) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def _walk(fetch, path, params, key, max_pages):
-    """Yield (page, body, error) until a short page, an error or ``max_pages``."""
-    for page in range(1, max_pages + 1):
+def _walk(fetch, path, params, key):
+    """Yield (page, body, error) until a short page or an error."""
+    for page in count(1):
         try:
             body = fetch(path, {**params, "per_page": PAGE_SIZE, "page": page})
             n = len(json.loads(body).get(key) or [])
@@ -65,7 +66,7 @@ def _walk(fetch, path, params, key, max_pages):
             return
 
 
-def fetch_run_pages(requests: DataFrame, fetch, partitions: int = 4, max_pages: int = 1000) -> DataFrame:
+def fetch_run_pages(requests: DataFrame, fetch, partitions: int = 4) -> DataFrame:
     """Landed run listing pages for valid requests (repo, status, since, until).
 
     ``partitions`` bounds how many repositories are listed at once.  The
@@ -78,8 +79,7 @@ def fetch_run_pages(requests: DataFrame, fetch, partitions: int = 4, max_pages:
             for repo, status, since, until in zip(reqs["repo"], reqs["status"], reqs["since"], reqs["until"]):
                 s, u = _iso(since), _iso(until)
                 params = {"status": status, "created": f"{s}..{u}"}
-                for page, body, error in _walk(fetch, f"repos/{repo}/actions/runs", params, "workflow_runs",
-                                               max_pages):
+                for page, body, error in _walk(fetch, f"repos/{repo}/actions/runs", params, "workflow_runs"):
                     out.append((_page_id(repo, status, s, u, page), repo, status, s, u, page,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body, error))
             yield pd.DataFrame(out, columns=[f.split()[0] for f in LANDED_RUNS.split(", ")])
@@ -89,7 +89,7 @@ def fetch_run_pages(requests: DataFrame, fetch, partitions: int = 4, max_pages:
 
 
 def fetch_job_pages(run_pages: DataFrame, fetch, partitions: int = 4, pause_every: int = 10,
-                    pause_sec: float = 0.5, max_pages: int = 100) -> DataFrame:
+                    pause_sec: float = 0.5) -> DataFrame:
     """Landed job listing pages of every distinct listed run, throttled per task.
 
     Runs are spread by run id, not repository, so one busy repository does
@@ -101,8 +101,7 @@ def fetch_job_pages(run_pages: DataFrame, fetch, partitions: int = 4, pause_ever
         for runs in batches:
             out = []
             for repo, run_id in zip(runs["repo"], runs["run_id"]):
-                for page, body, error in _walk(fetch, f"repos/{repo}/actions/runs/{run_id}/jobs", {}, "jobs",
-                                               max_pages):
+                for page, body, error in _walk(fetch, f"repos/{repo}/actions/runs/{run_id}/jobs", {}, "jobs"):
                     out.append((_page_id(repo, run_id, page), repo, int(run_id), page,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body, error))
                 done += 1
@@ -115,6 +114,15 @@ def fetch_job_pages(run_pages: DataFrame, fetch, partitions: int = 4, pause_ever
     return runs.repartition(partitions, "run_id").mapInPandas(run, LANDED_JOBS)
 
 
+def land(pages: DataFrame, path: str) -> DataFrame:
+    """Fetch ``pages`` once, store them at ``path`` and return the stored table.
+
+    Whatever reads the result never calls the service again.
+    """
+    pages.write.parquet(path)
+    return pages.sparkSession.read.schema(pages.schema).parquet(path)
+
+
 def parse_run_pages(landed: DataFrame) -> DataFrame:
     """Landed run pages in the page layout the ingest operators read; failed pages are dropped."""
     body = F.from_json("body", T.StructType([T.StructField("workflow_runs", T.ArrayType(RUN_STRUCT))]))

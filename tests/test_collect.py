@@ -55,3 +55,20 @@ def test_paging_errors_and_ingest(spark, requests):
     rows = ingest_rows(run_pages, job_pages)
     assert rows.count() == 115 * 3 + 115 * 120
     assert rows.filter("duration_sec != 90").count() == 0
+
+
+def test_long_listings_are_paged_to_the_end_and_fetched_once(spark, scratch):
+    """One made-up run with 10,150 jobs; every call is logged in a file."""
+    log = f"{scratch}/calls"
+
+    def fetch(path, params):
+        with open(log, "a") as file:
+            file.write(f"{params['page']}\n")
+        first = (params["page"] - 1) * params["per_page"]
+        return json.dumps({"jobs": [{"id": i} for i in range(first, min(first + params["per_page"], 10_150))]})
+
+    runs = spark.createDataFrame([("acme/api", [(1,)])], "repo string, workflow_runs array<struct<id:long>>")
+    landed = collect.land(collect.fetch_job_pages(runs, fetch, pause_sec=0.0), f"{scratch}/pages")
+    assert landed.count() == 102
+    assert collect.parse_job_pages(landed).selectExpr("explode(jobs)").count() == 10_150
+    assert len(open(log).readlines()) == 102
