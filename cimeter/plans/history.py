@@ -6,11 +6,14 @@ a maximum under a fixed order, so merging is idempotent and order-free:
 merging a window twice, or windows in any order, gives the same history.
 """
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cimeter.operators.jobs import dedup_jobs, typed_jobs, with_job_columns
-from cimeter.schemas import JOBS_COLUMNS, STORED_COLUMNS
+from cimeter.schemas import JOBS_COLUMNS, STORED_COLUMNS, snapshot_schema
 from cimeter.session import path_exists
 
 
@@ -25,35 +28,74 @@ def jobs_from_history(history: DataFrame) -> DataFrame:
 
 
 ID_BLOCK = 10_000_000
+FILES_PER_BLOCK = 8
 
 
 def _block(id_block: int):
-    return F.floor(F.col("job_id") / F.lit(id_block)).cast("long")
+    """The block of a job id; rows without one share a block with the last negative ids."""
+    return F.coalesce(F.floor(F.col("job_id") / F.lit(id_block)), F.lit(-1)).cast("long")
+
+
+def touched_blocks(rows: DataFrame, id_block: int = ID_BLOCK) -> set:
+    """The blocks that ``rows`` fall in: a few, as job ids grow over time."""
+    return {r.b for r in rows.select(_block(id_block).alias("b")).distinct().collect()}
+
+
+def _current(spark: SparkSession, history_path: str) -> tuple[int, dict]:
+    """Number of the last finished merge, and the version that holds each block."""
+    merges = f"{history_path}/merges"
+    if not path_exists(spark, merges):
+        return 0, {}
+    rows = spark.read.schema("id_block long, version string, merge long").parquet(merges)
+    last = rows.agg(F.max("merge")).first()[0] or 0
+    return last, {r.id_block: r.version for r in rows.filter(F.col("merge") == last).collect() if r.version}
+
+
+def read_history(spark: SparkSession, history_path: str, blocks: set = None) -> DataFrame:
+    """Stored rows of the history, or of some of its blocks; no rows where there is no history yet."""
+    schema = snapshot_schema()
+    chosen = {}
+    for block, version in _current(spark, history_path)[1].items():
+        if blocks is None or block in blocks:
+            chosen.setdefault(version, []).append(block)
+    if not chosen:
+        return spark.createDataFrame([], schema).select(*STORED_COLUMNS)
+    data = f"{history_path}/data"
+    stored = (spark.read.schema(schema.add("version", "string").add("id_block", "long")).option("basePath", data)
+              .parquet(*[f"{data}/version={version}" for version in chosen]))
+    live = reduce(lambda a, b: a | b, [(F.col("version") == v) & F.col("id_block").isin(b) for v, b in chosen.items()])
+    return stored.filter(live).select(*STORED_COLUMNS)
 
 
 def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
                    seed: DataFrame = None, id_block: int = ID_BLOCK) -> DataFrame:
-    """Merge ``new_rows`` into the Parquet history at ``history_path`` in place; return the jobs table.
-
-    The history is partitioned by blocks of job ids.  Job ids grow over
-    time, so a new window touches a few recent blocks: only those blocks are
-    read (partition pruning), merged and rewritten (dynamic partition
-    overwrite); every other block stays as it is.  ``seed`` supplies stored
-    rows when the path holds no history yet.  The merge is checkpointed to
-    the shared checkpoint folder before any block is replaced, so the
-    overwrite never reads what it replaces and a retried write redoes it.
+    """Merge ``new_rows`` into the Parquet history at ``history_path``; return the jobs table.
+
+    Only the blocks of job ids that the new rows touch are read and merged.
+    They are written as a new version beside the old one, and a small table
+    then names the version of every block.  That last write is the switch: a
+    merge that stops before it leaves the history as it was, and can be run
+    again.  ``seed`` supplies stored rows when the path holds no history yet.
     """
     new = new_rows.select(*STORED_COLUMNS)
-    if path_exists(spark, history_path):
-        blocks = [r.b for r in new.select(_block(id_block).alias("b")).distinct().collect()]
-        stored = spark.read.parquet(history_path)
-        keep = F.col("id_block").isin([b for b in blocks if b is not None])
-        if None in blocks:
-            keep = keep | F.col("id_block").isNull()
-        merged = merge_history(stored.filter(keep).drop("id_block"), new)
+    last, versions = _current(spark, history_path)
+    if last:
+        merged = merge_history(read_history(spark, history_path, touched_blocks(new, id_block)), new)
     else:
         merged = dedup_jobs(new if seed is None else seed.select(*STORED_COLUMNS).unionByName(new))
-    merged = merged.withColumn("id_block", _block(id_block)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_block").parquet(history_path))
-    return jobs_from_history(spark.read.parquet(history_path).drop("id_block"))
+    version = uuid.uuid4().hex
+    written = f"{history_path}/data/version={version}"
+    (merged.withColumn("id_block", _block(id_block))
+     .repartition("id_block", F.pmod(F.xxhash64("job_id"), F.lit(FILES_PER_BLOCK)))
+     .write.partitionBy("id_block").parquet(written))
+    _switch(spark, history_path, last + 1, versions, version)
+    return jobs_from_history(read_history(spark, history_path))
+
+
+def _switch(spark: SparkSession, history_path: str, merge: int, versions: dict, version: str) -> None:
+    """Make the blocks of ``version`` current."""
+    written = spark.read.schema(snapshot_schema().add("id_block", "long")).parquet(f"{history_path}/data/version={version}")
+    blocks = [r.id_block for r in written.select("id_block").distinct().collect()]
+    rows = [*{**versions, **dict.fromkeys(blocks, version)}.items(), (None, None)]
+    (spark.createDataFrame(rows, "id_block long, version string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{history_path}/merges/merge={merge}"))

@@ -12,7 +12,7 @@ stored history itself is the state: the query keeps none of its own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cimeter.plans.history import jobs_from_history, upsert_history
+from cimeter.plans.history import jobs_from_history, read_history, upsert_history
 from cimeter.schemas import STORED_COLUMNS, snapshot_schema
 
 
@@ -41,4 +41,4 @@ def start_jobs_dedup(rows: DataFrame, table_path: str, checkpoint: str, availabl
 
 def current_jobs(spark: SparkSession, table_path: str) -> DataFrame:
     """The jobs table as of the last merged micro-batch."""
-    return jobs_from_history(spark.read.parquet(table_path).drop("id_block"))
+    return jobs_from_history(read_history(spark, table_path))

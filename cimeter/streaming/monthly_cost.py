@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute, is_slim, os_category
 from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.operators.jobs import dedup_jobs
-from cimeter.plans.history import ID_BLOCK, upsert_history
+from cimeter.plans.history import ID_BLOCK, read_history, touched_blocks, upsert_history
 from cimeter.schemas import STORED_COLUMNS
 from cimeter.session import path_exists
 
@@ -66,15 +66,8 @@ def _fold(root: str, rates: Rates, id_block: int):
         done, prev = _committed(spark, monthly, batch_id)
         if not done:
             ids = rows.select("job_id").distinct()
-            previous = spark.createDataFrame([], rows.schema)
-            if path_exists(spark, history):
-                blocks = [r.b for r in ids.select(F.floor(F.col("job_id") / id_block).cast("long").alias("b"))
-                          .distinct().collect()]
-                keep = F.col("id_block").isin([b for b in blocks if b is not None])
-                if None in blocks:
-                    keep = keep | F.col("id_block").isNull()
-                stored = spark.read.parquet(history).filter(keep).drop("id_block")
-                previous = stored.join(ids, stored["job_id"].eqNullSafe(ids["job_id"]), "left_semi")
+            stored = read_history(spark, history, touched_blocks(rows, id_block))
+            previous = stored.join(ids, stored["job_id"].eqNullSafe(ids["job_id"]), "left_semi")
             current = dedup_jobs(previous.unionByName(rows))
             delta = cells(current, 1, rates).unionByName(cells(previous, -1, rates))
             if prev is not None:
