@@ -4,6 +4,8 @@
     python -m cimeter monthly_trend /data/ci --out /reports/monthly_trend
 
 The folder holds the landed tables (snapshot_jobs.parquet, run_pages.parquet, ...).
+    python -m cimeter snapshot_folder_report /data/ci --set glob=2025-01* --set windows=0.012
+
 With --out the result is written as Parquet; otherwise rows are printed.
 """
 
@@ -26,10 +28,12 @@ def main(argv=None):
     parser.add_argument("data_dir", help="folder holding the landed tables")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=50, help="rows to print")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as glob=2025-01* or repo_pattern=acme/%%")
     parser.add_argument("--master", default=None, help="Spark master (default: as configured)")
     args = parser.parse_args(argv)
     spark = build_session(args.master) if args.master else build_session()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **dict(pair.split("=", 1) for pair in args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -4,8 +4,11 @@ These are what a scheduler or notebook calls.  Reports share one persisted
 jobs table per session and folder (see ``plans.jobs_table``).
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cimeter.functions.billing import Rates
 from cimeter.operators import audit, costs, durations, ingest, reports, runners, sequences
 from cimeter.operators import jobs as jobs_ops
 from cimeter.plans import cost_report as cycle
@@ -40,8 +43,8 @@ def repo_filter(spark: SparkSession, data_dir: str, pattern: str = "quillmark/%"
     return jobs_ops.repo_filter(tables.snapshot_rows(spark, data_dir), pattern)
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str, glob: str = "2025-01*") -> DataFrame:
-    """Stored rows of the snapshot labels matching a glob (here every January 2025 label)."""
+def snapshot_scan(spark: SparkSession, data_dir: str, glob: str = "*") -> DataFrame:
+    """Stored rows of the snapshot labels matching a glob."""
     return jobs_ops.snapshot_scan(tables.snapshot_rows(spark, data_dir), glob)
 
 
@@ -258,12 +261,11 @@ def history_upsert(spark: SparkSession, data_dir: str, history_path: str = None)
                                   seed=tables.snapshot_rows(spark, data_dir))
 
 
-def cost_report(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
-    """Ingest the landed window, report over it and the stored history; one row per report."""
-    frames = cycle.cost_report(spark, tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir),
-                               outdir or work_path(spark, "snapshots"),
-                               stored_rows=tables.snapshot_rows(spark, data_dir))
-    return cycle.report_summary(frames)
+def cost_report(spark: SparkSession, data_dir: str, outdir: str = None, report_dir: str = None) -> DataFrame:
+    """Ingest the landed window, then report over it and the stored history."""
+    return cycle.cost_report(spark, tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir),
+                             outdir or work_path(spark, "snapshots"), report_dir or work_path(spark, "reports"),
+                             stored_rows=tables.snapshot_rows(spark, data_dir))
 
 
 # --- collection inputs ----------------------------------------------------------------
@@ -279,12 +281,21 @@ def collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw snapshot files ---------------------------------------------------------------
 
 def parse_snapshot_files(spark: SparkSession, data_dir: str, glob: str = "*", review_dir: str = None) -> DataFrame:
-    """Rows of the all-repository files; malformed records are written aside with their file first."""
-    files = tables.snapshot_files(spark, data_dir)
-    all_repo = files.filter(snapshot_files.file_kind("path") == "all")
-    (snapshot_files.csv_records(all_repo).filter("fields != header_fields")
-     .write.mode("overwrite").parquet(review_dir or work_path(spark, "malformed-records")))
-    return snapshot_files.parse_snapshot_files(files, glob)
+    """Rows of the all-repository files; records that can't be used are written aside with their file first."""
+    return snapshot_files.parse_and_set_aside(tables.snapshot_files(spark, data_dir), glob,
+                                              work_path(spark, "snapshot-records"),
+                                              review_dir or work_path(spark, "malformed-records"))
+
+
+def snapshot_folder_report(spark: SparkSession, data_dir: str, glob: str = "*", repo_pattern: str = "%",
+                           report_dir: str = None, **rates: str) -> DataFrame:
+    """The six standard reports over raw snapshot files, for chosen snapshots, repositories and prices.
+
+    ``rates`` may name linux_slim, linux_standard, windows and macos, in USD per minute.
+    """
+    rows = parse_snapshot_files(spark, data_dir, glob)
+    return cycle.stored_reports(rows, report_dir or work_path(spark, "reports"), repo_pattern,
+                                Rates(**{name: Decimal(rate) for name, rate in rates.items()}))
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,10 @@ def approx_distinct_counts(jobs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     ``lg_config_k`` 14 gives a relative standard error under one per cent, so
     a five per cent bound lies more than five standard errors out.  Sketches
     are compact binary states merged map-side; small sets are kept exactly.
+    Sketches leave out empty text, so every value gets a prefix.
     """
     def est(c):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).cast("bigint")
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_config_k)).cast("bigint")
 
     return (jobs.groupBy("repo")
             .agg(F.count(F.lit(1)).alias("job_runs"),

@@ -48,13 +48,10 @@ def with_cost(jobs: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
 def join_rates(jobs: DataFrame, pricing: DataFrame, fallback=DEFAULT_RATES.linux_standard) -> DataFrame:
     """Attach ``cost_per_min`` from a price list keyed by (os_category, runner_type).
 
-    A price list has one row per runner class, so it is broadcast; classes
-    missing from it are billed at ``fallback`` (the standard Linux rate).
+    Classes missing from it are billed at ``fallback`` (the standard Linux rate).
     """
-    if pricing.count() > 10000:
-        raise ValueError("a price list has one row per runner class; this one is too large to broadcast")
     typed = jobs.withColumn("runner_type", runner_type())
-    return (typed.join(F.broadcast(pricing.select("os_category", "runner_type", "cost_per_min")),
+    return (typed.join(pricing.select("os_category", "runner_type", "cost_per_min"),
                        ["os_category", "runner_type"], "left")
             .withColumn("cost_per_min", F.coalesce(F.col("cost_per_min").cast("decimal(10,6)"),
                                                    F.lit(fallback).cast("decimal(10,6)"))))

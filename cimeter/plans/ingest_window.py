@@ -1,5 +1,7 @@
 """Ingest one landed collection window: flatten, filter, join, store, count."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,11 @@ def ingest_window(run_pages: DataFrame, job_pages: DataFrame, outdir: str = None
     write_snapshot(rows, outdir, labels)
     spark = rows.sparkSession
     repos = manifest_repos if manifest_repos is not None else spark.createDataFrame([], "repo string")
-    (ingest_counts(repos, run_pages, rows).withColumn("snapshot", F.lit("_".join(labels)))
+    counts = [ingest_counts(repos, run_pages.filter(window_label() == label), rows.filter(F.col("snapshot") == label))
+              .withColumn("snapshot", F.lit(label)) for label in labels]
+    if not counts:
+        return rows
+    (reduce(DataFrame.unionByName, counts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot").parquet(f"{outdir.rstrip('/')}/ingest_counts"))
     return rows

@@ -11,6 +11,8 @@ alignment, typing, filtering and unions are ordinary DataFrame operations.
 
 import csv
 import io
+import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +22,15 @@ from cimeter.functions.patterns import glob_match
 from cimeter.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 
 RECORD_SCHEMA = ("file_id bigint, snapshot string, path string, record_no int, fields int, "
-                 "header_fields int, " + ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))
+                 "header_fields int, " + ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS) + ", raw array<string>")
 
-_OUT_COLUMNS = ["file_id", "snapshot", "path", "record_no", "fields", "header_fields"] + SNAPSHOT_COLUMNS
+_OUT_COLUMNS = ["file_id", "snapshot", "path", "record_no", "fields", "header_fields"] + SNAPSHOT_COLUMNS + ["raw"]
 _CHUNK = 20000
 
 
 def _split_records(batches):
     """Arrow batches of files -> one row per data record, values aligned by header name."""
+    csv.field_size_limit(sys.maxsize)
     buf = {c: [] for c in _OUT_COLUMNS}
 
     def flush():
@@ -66,6 +69,7 @@ def _split_records(batches):
                 for c, i in zip(SNAPSHOT_COLUMNS, where):
                     v = rec[i] if (ok and i is not None) else ""
                     buf[c].append(v if v != "" else None)
+                buf["raw"].append(None if ok else rec)
                 if len(buf["file_id"]) >= _CHUNK:
                     yield flush()
     if buf["file_id"]:
@@ -80,16 +84,36 @@ def file_kind(path="path"):
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Every data record of every file: its number, field counts and the 18 columns as text."""
+    """Every data record of every file: its number, field counts and the 18 columns as text.
+
+    ``raw`` holds the fields of a record whose count differs from the header's.
+    """
     return files.select("file_id", "snapshot", "path", "content").mapInPandas(_split_records, RECORD_SCHEMA)
 
 
+def well_formed():
+    """Whether a record has as many fields as its header and numbers where numbers belong."""
+    numbers = [F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull() for c, kind in SNAPSHOT_TYPES.items()]
+    return reduce(lambda a, b: a & b, numbers, F.col("fields") == F.col("header_fields"))
+
+
 def typed_records(records: DataFrame) -> DataFrame:
-    """Well-formed records with the numeric snapshot columns typed; malformed ones dropped."""
-    good = records.filter(F.col("fields") == F.col("header_fields"))
-    return good.select("file_id", "snapshot", "path",
-                       *[F.col(c).try_cast(SNAPSHOT_TYPES[c]).alias(c) if c in SNAPSHOT_TYPES else F.col(c)
-                         for c in SNAPSHOT_COLUMNS])
+    """Well-formed records with the numeric snapshot columns typed; the others dropped."""
+    return records.filter(well_formed()).select(
+        "file_id", "snapshot", "path",
+        *[F.col(c).try_cast(SNAPSHOT_TYPES[c]).alias(c) if c in SNAPSHOT_TYPES else F.col(c) for c in SNAPSHOT_COLUMNS])
+
+
+def parse_and_set_aside(files: DataFrame, glob: str, records_path: str, review_path: str) -> DataFrame:
+    """``parse_snapshot_files`` that also writes the records it drops, with their file and fields, to ``review_path``.
+
+    Every file is parsed once, into ``records_path``.
+    """
+    parsed = csv_records(all_repo_files(files, glob))
+    parsed.write.parquet(records_path)
+    records = files.sparkSession.read.schema(parsed.schema).parquet(records_path)
+    records.filter(~well_formed()).write.parquet(review_path)
+    return typed_records(records).select("snapshot", *SNAPSHOT_COLUMNS)
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
@@ -107,11 +131,14 @@ def select_labels(files: DataFrame, glob: str = "*") -> DataFrame:
     return chosen
 
 
+def all_repo_files(files: DataFrame, glob: str = "*") -> DataFrame:
+    """The all-repository snapshot files of the labels matching a glob."""
+    return select_labels(files.filter(F.col("path").endswith("/jobs_all.csv") | (file_kind("path") == "all")), glob)
+
+
 def parse_snapshot_files(files: DataFrame, glob: str = "*") -> DataFrame:
     """Rows of the all-repository snapshot files of the matching labels, aligned by header name."""
-    chosen = select_labels(files.filter(F.col("path").endswith("/jobs_all.csv")
-                                        | (file_kind("path") == "all")), glob)
-    return typed_records(csv_records(chosen)).select("snapshot", *SNAPSHOT_COLUMNS)
+    return typed_records(csv_records(all_repo_files(files, glob))).select("snapshot", *SNAPSHOT_COLUMNS)
 
 
 def union_snapshots(files: DataFrame) -> DataFrame:

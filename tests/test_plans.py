@@ -27,12 +27,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<runner_label:string,runner_os:string>" in plan
 
 
-def test_concurrency_peak_shuffles_events_once(spark, sf0001):
+def test_concurrency_peak_sums_events_before_the_shuffle(spark, sf0001):
     from cimeter.operators.jobs import jobs_from_rows
     from cimeter.operators.sequences import concurrent_jobs_peak
     plan = plan_text(concurrent_jobs_peak(jobs_from_rows(snapshot_rows(spark, sf0001))))
-    after_table = plan.split("Exchange hashpartitioning(job_id")[0]
-    assert after_table.count("Exchange") <= 3
+    lines = plan.split("\n")
+    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(repo" in line)
+    assert "partial_sum(d" in lines[first + 1]
 
 
 def test_streak_windows_never_span_a_whole_job(spark, sf0001):

@@ -146,3 +146,15 @@ def test_recovery_completes_snapshots_once(spark, scratch):
     assert not os.path.isdir(os.path.join(done, "jobs_all.csv"))
     again = recover_snapshots(snapshot_files.read_snapshot_folder(spark, scratch), scratch)
     assert again.count() == 0
+
+
+def test_long_fields_bad_numbers_and_review_rows(spark, scratch):
+    """Made-up records: a job name of 200,000 characters, an id that is no number, one field too many."""
+    content = 'run_id,job_id,job_name\n1,2,"' + "x" * 200_000 + '"\n1,abc,bad id\n1,2,3,4\n'
+    files = spark.createDataFrame([(1, "2025-01-01", "out/2025-01-01/jobs_all.csv", content)],
+                                  "file_id long, snapshot string, path string, content string")
+    rows = snapshot_files.parse_and_set_aside(files, "*", f"{scratch}/records", f"{scratch}/review")
+    assert [(r.job_id, len(r.job_name)) for r in rows.collect()] == [(2, 200_000)]
+    review = spark.read.parquet(f"{scratch}/review").orderBy("record_no").collect()
+    assert [(r.path, r.job_id, r.raw) for r in review] == [
+        ("out/2025-01-01/jobs_all.csv", "abc", None), ("out/2025-01-01/jobs_all.csv", None, ["1", "2", "3", "4"])]
