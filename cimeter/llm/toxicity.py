@@ -10,6 +10,7 @@ The network is trained on the driver with a sample of labelled documents,
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,14 @@ from pyspark.sql import functions as F
 
 from cimeter.llm import recurrent
 
-TRAINING_DOCUMENTS = 10_000
-WINDOW, STEP = 32, 16
+TRAINING_DOCUMENTS = 6000
+WINDOW, STEP = 32, 24
 HIDDEN = 8
 INPUTS = 3
 MIN_DOCUMENTS = 5
 GRAM = 5
 MARKS = "\"'.,;:!?()[]{}<>|#$%&*-_+=~/\\"
-WORDS_REMEMBERED = 200_000
+WORDS_REMEMBERED = 400_000
 WINDOWS_AT_ONCE = 4096
 
 
@@ -36,7 +37,7 @@ def _grams(word: str) -> list[str]:
     return [marked[i:i + GRAM] for i in range(len(marked) - GRAM + 1)]
 
 
-def _log_odds(documents: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+def _log_odds(documents: Iterable[set[str]], toxic: np.ndarray) -> dict[str, float]:
     """How much likelier toxic documents hold each word or sequence, in logarithms.
 
     Chance alone makes rare words look telling, so each value is drawn towards
@@ -53,6 +54,18 @@ def _log_odds(documents: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
     return {key: value for key, value in zip(keys, sure.tolist()) if value}
 
 
+class _Rows(dict):
+    """The row of each word in the table of inputs; ``new`` collects those to add."""
+
+    def __init__(self, vector):
+        self.vector, self.new = vector, []
+
+    def __missing__(self, written: str) -> int:
+        self.new.append(self.vector(written))
+        self[written] = row = len(self) + 1
+        return row
+
+
 @dataclass
 class ToxicityModel:
     words: dict[str, float]
@@ -61,7 +74,7 @@ class ToxicityModel:
 
     def __post_init__(self):
         """Start anew to remember the inputs of words; row 0 is for places without a word."""
-        self._rows, self._known, self._new = {}, np.zeros((1, INPUTS), np.float32), []
+        self._rows, self._known = _Rows(self._vector), np.zeros((1, INPUTS), np.float32)
 
     def __getstate__(self):
         return {"words": self.words, "grams": self.grams, "weights": self.weights}
@@ -74,29 +87,21 @@ class ToxicityModel:
         odds = [self.grams[g] for g in _grams(word) if g in self.grams] or (0.0,)
         return self.words.get(word, 0.0) / 4, max(odds) / 4, sum(odds) / len(odds) / 4
 
-    def _numbers(self, text: str) -> list[int]:
-        """The row of each word of ``text`` in the table of inputs."""
-        words, rows = text.lower().split(), self._rows
-        for word in words:
-            if word not in rows:
-                rows[word] = len(rows) + 1
-                self._new.append(self._vector(word))
-        return [rows[word] for word in words]
-
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All overlapping windows of some texts as inputs (WINDOW, windows, INPUTS), and the text of each."""
         if len(self._rows) > WORDS_REMEMBERED:
             self.__post_init__()
         parts, owners = [], []
         for i, text in enumerate(texts):
-            numbers = np.array(self._numbers(text), np.int32)
+            numbers = np.array([*map(self._rows.__getitem__, text.lower().split())], np.int32)
             count = 1 + max(0, -(-(len(numbers) - WINDOW) // STEP))
             padded = np.zeros(WINDOW + (count - 1) * STEP, np.int32)
             padded[:len(numbers)] = numbers
             parts.append(np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP])
             owners.append(np.full(count, i))
-        if self._new:
-            self._known, self._new = np.concatenate([self._known, np.array(self._new, np.float32)]), []
+        if self._rows.new:
+            self._known = np.concatenate([self._known, np.array(self._rows.new, np.float32)])
+            self._rows.new.clear()
         return self._known[np.concatenate(parts).T], np.concatenate(owners)
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -137,7 +142,7 @@ def train_model(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityMo
     rng = np.random.default_rng(seed)
     known = [{word.strip(MARKS) for word in text.lower().split()} for text in texts[::2]]
     model = ToxicityModel(_log_odds(known, toxic[::2]),
-                          _log_odds([{g for word in words for g in _grams(word)} for words in known], toxic[::2]),
+                          _log_odds(({g for word in words for g in _grams(word)} for words in known), toxic[::2]),
                           recurrent.new_weights(INPUTS, HIDDEN, rng))
     labels = toxic[1::2] if len(set(toxic[1::2].tolist())) == 2 else toxic
     learning = texts[1::2] if labels is not toxic else texts
