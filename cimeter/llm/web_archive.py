@@ -184,4 +184,4 @@ def read_records(places: DataFrame) -> DataFrame:
 def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Pages written to archives in the shared folder and read back record by record."""
     archives = write_archives(pages, work_path(pages.sparkSession, "web-archives"))
-    return read_records(list_records(archives.repartition("path")))
+    return read_records(list_records(archives.repartition(max(1, archives.count()), "path")))  # about one a task
