@@ -1 +1 @@
-SELECT * FROM snapshot_jobs WHERE snapshot LIKE '2025-01%'
+SELECT * FROM snapshot_jobs
