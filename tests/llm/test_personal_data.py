@@ -40,9 +40,12 @@ def plain_spans(text):
 
 
 def test_base_spans_match_plain_patterns(spark):
-    texts = TEXTS + odd_texts() + ["1" * 100_000 + " 1.2.3.4"]
+    # The plain patterns take quadratic time on unbroken runs, so those results are given.
+    long_runs = {"x" * 200_000: "", "1" * 100_000 + " 1.2.3.4": "ip:100001:100008"}
+    texts = [*TEXTS, *odd_texts(), *long_runs]
     found = pii.with_candidates(documents(spark, texts)).select("doc_id", pii.spans_text(F.col("base_spans")).alias("s"))
-    assert {r["doc_id"]: r["s"] for r in found.collect()} == {i: plain_spans(t) for i, t in enumerate(texts)}
+    expected = {i: long_runs[t] if t in long_runs else plain_spans(t) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["s"] for r in found.collect()} == expected
 
 
 def test_classifier_accepts_what_labelers_agree_on(spark):
