@@ -244,13 +244,14 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_repo_snapshots(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
-    rows = ingest.ingest_rows(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir))
+    # The writers read their rows several times; the checkpoint computes them once.
+    rows = ingest.ingest_rows(tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir)).checkpoint()
     return sinks.write_repo_snapshots(rows, outdir or work_path(spark, "snapshots"))
 
 
 def write_snapshot(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
     run_pages = tables.run_pages(spark, data_dir)
-    rows = ingest.ingest_rows(run_pages, tables.job_pages(spark, data_dir))
+    rows = ingest.ingest_rows(run_pages, tables.job_pages(spark, data_dir)).checkpoint()
     return sinks.write_snapshot(rows, outdir or work_path(spark, "snapshots"), window.window_labels(run_pages))
 
 

@@ -40,9 +40,13 @@ def runner_rates(jobs: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
 
 
 def with_cost(jobs: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """Jobs with ``job_cost``, the exact billed_min * rate of the job's runner class."""
+    """Jobs with ``job_cost``, the exact billed_min * rate of the job's runner class.
+
+    Eight digits hold the minutes of any ``int`` duration, and the product then
+    has 18, the most that Spark computes as a plain long.
+    """
     return jobs.withColumn(
-        "job_cost", (F.col("billed_min").cast("decimal(10,0)") * cost_per_minute(rates=rates)).cast("decimal(20,6)"))
+        "job_cost", F.col("billed_min").cast("decimal(8,0)") * cost_per_minute(rates=rates).cast("decimal(9,6)"))
 
 
 def join_rates(jobs: DataFrame, pricing: DataFrame, fallback=DEFAULT_RATES.linux_standard) -> DataFrame:

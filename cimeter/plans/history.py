@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cimeter.operators.jobs import dedup_jobs, typed_jobs, with_job_columns
 from cimeter.schemas import JOBS_COLUMNS, STORED_COLUMNS, snapshot_schema
-from cimeter.session import path_exists
+from cimeter.session import read_landed
 
 
 def merge_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -43,10 +43,7 @@ def touched_blocks(rows: DataFrame, id_block: int = ID_BLOCK) -> set:
 
 def _current(spark: SparkSession, history_path: str) -> tuple[int, dict]:
     """Number of the last finished merge, and the version that holds each block."""
-    merges = f"{history_path}/merges"
-    if not path_exists(spark, merges):
-        return 0, {}
-    rows = spark.read.schema("id_block long, version string, merge long").parquet(merges)
+    rows = read_landed(spark, f"{history_path}/merges", "id_block long, version string, merge long")
     last = rows.agg(F.max("merge")).first()[0] or 0
     return last, {r.id_block: r.version for r in rows.filter(F.col("merge") == last).collect() if r.version}
 

@@ -21,7 +21,7 @@ from cimeter.functions.timestamps import parse_iso_utc
 from cimeter.operators.jobs import dedup_jobs
 from cimeter.plans.history import ID_BLOCK, read_history, touched_blocks, upsert_history
 from cimeter.schemas import STORED_COLUMNS
-from cimeter.session import path_exists
+from cimeter.session import read_landed
 
 CELL = ["month", "os_category", "is_slim"]
 AMOUNTS = ["job_runs", "billed_min", "cost_micros"]
@@ -42,11 +42,8 @@ def cells(rows: DataFrame, sign: int, rates: Rates = DEFAULT_RATES) -> DataFrame
 
 def _committed(spark: SparkSession, table_path: str, batch_id: int):
     """(whether ``batch_id`` is committed, latest committed batch before it), from the commit markers."""
-    commits = f"{table_path}/_commits"
-    if not path_exists(spark, commits):
-        return False, None
     b = F.col("batch_id")
-    row = spark.read.parquet(commits).agg(
+    row = read_landed(spark, f"{table_path}/_commits", "committed_at timestamp, batch_id long").agg(
         F.max((b == batch_id).cast("int")).alias("done"), F.max(F.when(b < batch_id, b)).alias("prev")).first()
     return bool(row.done), row.prev
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cimeter.operators.ingest import ingest_listings, job_listings, run_listings
 from cimeter.schemas import JOB_PAGES_SCHEMA, RUN_PAGES_SCHEMA, SNAPSHOT_COLUMNS, snapshot_schema
-from cimeter.session import path_exists
+from cimeter.session import read_landed
 
 RUN_BLOCK = 10_000_000
 
@@ -38,13 +38,6 @@ def page_stream(spark: SparkSession, run_source: str, job_source: str, max_files
     return runs.unionByName(jobs)
 
 
-def _landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What has landed at ``path`` so far (nothing yet is an empty table of ``schema``)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def _block(run_block: int):
     return F.floor(F.col("run_id") / F.lit(run_block)).cast("long")
 
@@ -71,8 +64,8 @@ def _process(root: str, run_block: int):
             keep = keep | F.col("block").isNull()
         run_schema = runs.schema.add("block", "long").add("batch_id", "integer")
         job_schema = jobs.schema.add("block", "long").add("batch_id", "integer")
-        all_runs = _landed(spark, landed_runs, run_schema).filter(keep).drop("block", "batch_id")
-        all_jobs = _landed(spark, landed_jobs, job_schema).filter(keep).drop("block", "batch_id")
+        all_runs = read_landed(spark, landed_runs, run_schema).filter(keep).drop("block", "batch_id")
+        all_jobs = read_landed(spark, landed_jobs, job_schema).filter(keep).drop("block", "batch_id")
         rows = ingest_listings(all_runs.join(touched, ["repo", "run_id"], "left_semi"),
                                all_jobs.join(touched, ["repo", "run_id"], "left_semi"))
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -96,9 +89,9 @@ def start_page_ingest(pages: DataFrame, root: str, checkpoint: str, available_no
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot job rows as of the last completed batch: each run's rows from its latest recomputation."""
     root = root.rstrip("/")
-    touched = _landed(spark, f"{root}/touched", "repo string, run_id bigint, batch_id int")
+    touched = read_landed(spark, f"{root}/touched", "repo string, run_id bigint, batch_id int")
     latest = touched.groupBy("repo", "run_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = _landed(spark, f"{root}/rows", snapshot_schema().add("batch_id", "integer"))
+    rows = read_landed(spark, f"{root}/rows", snapshot_schema().add("batch_id", "integer"))
     kept = rows.join(latest, ["repo", "run_id", "batch_id"], "left_semi")
     one = Window.partitionBy("job_id").orderBy(F.col("batch_id").desc())
     return (kept.withColumn("_n", F.row_number().over(one)).filter("_n = 1")
