@@ -54,6 +54,20 @@ def test_held_out_accuracy_and_whole_texts(spark):
     assert toxicity.score(docs.limit(0), model).count() == 0
 
 
+def test_passages_of_half_a_window_lie_whole_in_one():
+    weights = recurrent.new_weights(toxicity.INPUTS, toxicity.HIDDEN, np.random.default_rng(1))
+    model = toxicity.ToxicityModel({f"w{i}": 4.0 * i for i in range(300)}, {}, weights)
+    x, _ = model.windows([" ".join(f"w{i}" for i in range(300))])
+    windows = [set(window.tolist()) for window in x[..., 0].T]
+    assert all(any(window.issuperset(range(i, i + 17)) for window in windows) for i in range(300 - 16))
+
+
+def test_training_takes_ten_thousand_documents(spark):
+    docs = spark.range(10_500).selectExpr("id AS doc_id", "'a' AS text", "CAST(id % 2 AS int) AS toxic")
+    texts, labels = toxicity.training_sample(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert len(texts) == len(labels) == 10_000
+
+
 def test_without_both_labels_there_is_no_model(spark):
     assert toxicity.train_model(["a", "b"], [0, 0]) is None
     labels = spark.createDataFrame([(0, 1), (1, None), (None, 1)], "doc_id long, toxic int")
