@@ -217,16 +217,17 @@ def spans_text(spans: Column) -> Column:
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Where spans overlap, the first one is replaced.  Null texts stay null and
-    n_chars, if there is such a column, follows the new text.  The classifier
-    is trained on all of ``documents`` first.
+    Spans that overlap are replaced as a whole by the kind of the first one.
+    Null texts stay null and n_chars, if there is such a column, follows the new
+    text.  The classifier is trained on all of ``documents`` first.
     """
     weights = train_classifier(vote_counts(with_candidates(documents.select("text"))))
     text = F.col("text")
 
     def step(done: Column, s: Column) -> Column:
         kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] < done["at"], done).otherwise(F.struct(
+        longer = F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(s["start"] < done["at"], longer).otherwise(F.struct(
             s["end"].alias("at"), F.concat(done["text"], kept, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("text")))
 
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,

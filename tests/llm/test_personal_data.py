@@ -65,3 +65,9 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     assert [r["text"] for r in rows.collect()] == ["to [EMAIL], from [IP]!", "[PHONE]", None, "clean"]
     assert [r["n_chars"] for r in rows.collect()] == [22, 7, None, 5]
     assert pii.redact(docs.limit(0)).count() == 0
+
+
+def test_redaction_removes_overlapping_spans_whole(spark):
+    # Numbers and addresses are made up for the test.
+    docs = documents(spark, ["Tel +49 30 1234567info@firma.de now", "to a@1.2.3.4 now"])
+    assert [r["text"] for r in pii.redact(docs).orderBy("doc_id").collect()] == ["Tel [PHONE] now", "to [EMAIL] now"]
