@@ -157,22 +157,34 @@ def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
     equal results; other columns are ignored.
     """
     prints = staged(fingerprints(documents, width), "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    roots = connected_components(fingerprint_links(smallest.select("fingerprint")))
-    member = smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+    member = _members(prints)
     groups = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = member.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _members(prints: DataFrame) -> DataFrame:
+    """Every distinct fingerprint with its smallest doc_id and the root of its linked group."""
+    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    roots = connected_components(fingerprint_links(smallest.select("fingerprint")))
+    return smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def keep_one_per_group(documents: DataFrame, width: int = 3) -> DataFrame:
     """One row of each near-duplicate group: that with the smallest doc_id, all columns kept.
 
-    Rows without a doc_id can't be told apart, so they all stay.
+    Different texts under one doc_id belong to different groups, so a row is
+    found again by its doc_id and fingerprint.  Rows without a doc_id can't be
+    told apart, so they all stay.
     """
-    kept = (near_duplicates(documents, width).filter("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    named = documents.filter("doc_id IS NOT NULL")
-    first = named.join(kept, named["doc_id"] == kept["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(documents.filter("doc_id IS NULL"))
+    prints = staged(fingerprints(documents, width), "fingerprints")
+    kept = (_members(prints).filter("doc_id IS NOT NULL")
+            .groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+            .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.fingerprint").alias("_kept_print")))
+    # Called nondeterministic so that the join's null check doesn't compute it a second time.
+    print_of = F.udf(lambda text: fingerprint(text, width), "long", useArrow=True).asNondeterministic()
+    named = documents.filter("doc_id IS NOT NULL").withColumn("_print", print_of("text"))
+    first = named.join(kept, (named["doc_id"] == kept["_kept_id"]) & (named["_print"] == kept["_kept_print"]), "left_semi")
+    return (first.dropDuplicates(["doc_id", "_print"]).drop("_print")
+            .unionByName(documents.filter("doc_id IS NULL")))

@@ -82,6 +82,13 @@ def test_rows_without_id_stay(spark):
     assert [r["component_id"] for r in simhash.near_duplicates(nameless).collect()] == [None, None]
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    docs = documents(spark, ["one text about cats", "another one on ships at sea", "one text about cats"])
+    same_id = docs.withColumn("doc_id", docs["doc_id"] * 0 + 7)
+    assert sorted(r["text"] for r in simhash.keep_one_per_group(same_id).collect()) == [
+        "another one on ships at sea", "one text about cats"]
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0)
     assert simhash.near_duplicates(docs).count() == 0
