@@ -303,17 +303,17 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_files.malformed_records(tables.snapshot_files(spark, data_dir))
 
 
-def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_files.union_snapshots(tables.snapshot_files(spark, data_dir))
+def union_snapshots(spark: SparkSession, data_dir: str, review_dir: str = None) -> DataFrame:
+    return snapshot_files.union_snapshots(tables.snapshot_files(spark, data_dir), review_dir)
 
 
-def merge_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_files.merge_repo_snapshots(tables.snapshot_files(spark, data_dir))
+def merge_repo_snapshots(spark: SparkSession, data_dir: str, review_dir: str = None) -> DataFrame:
+    return snapshot_files.merge_repo_snapshots(tables.snapshot_files(spark, data_dir), review_dir)
 
 
-def snapshot_recovery(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+def snapshot_recovery(spark: SparkSession, data_dir: str, outdir: str = None, review_dir: str = None) -> DataFrame:
     return recovery.recover_snapshots(tables.snapshot_files(spark, data_dir),
-                                      outdir or work_path(spark, "recovered-snapshots"))
+                                      outdir or work_path(spark, "recovered-snapshots"), review_dir)
 
 
 # --- streaming ------------------------------------------------------------------------

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from cimeter.schemas import SNAPSHOT_COLUMNS
 from cimeter.sources.sinks import write_snapshot
-from cimeter.sources.snapshot_files import csv_records, incomplete_snapshot_files, typed_records
+from cimeter.sources.snapshot_files import incomplete_snapshot_files, usable_records
 
 
-def recover_snapshots(files: DataFrame, outdir: str = None) -> DataFrame:
+def recover_snapshots(files: DataFrame, outdir: str = None, review_path: str = None) -> DataFrame:
     """Rows of the per-repository files of incomplete snapshots; with ``outdir``, write their merges.
 
     A label is incomplete when it has per-repository files but no
     all-repository file.  Writing creates exactly those missing snapshots and
-    touches no complete one, so a second run finds nothing to do.
+    touches no complete one, so a second run finds nothing to do.  Records that
+    can't be used are written aside first, as in ``usable_records``.
     """
-    rows = typed_records(csv_records(incomplete_snapshot_files(files))).select("snapshot", *SNAPSHOT_COLUMNS)
+    rows = usable_records(incomplete_snapshot_files(files), review_path=review_path).select("snapshot", *SNAPSHOT_COLUMNS)
     if outdir is None:
         return rows
     labels = sorted(r.snapshot for r in incomplete_snapshot_files(files).select("snapshot").distinct().collect())

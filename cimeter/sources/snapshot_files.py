@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cimeter.functions.patterns import glob_match
 from cimeter.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
+from cimeter.session import work_path
 
 RECORD_SCHEMA = ("file_id bigint, snapshot string, path string, record_no int, fields int, "
                  "header_fields int, " + ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS) + ", raw array<string>")
@@ -104,16 +105,23 @@ def typed_records(records: DataFrame) -> DataFrame:
         *[F.col(c).try_cast(SNAPSHOT_TYPES[c]).alias(c) if c in SNAPSHOT_TYPES else F.col(c) for c in SNAPSHOT_COLUMNS])
 
 
-def parse_and_set_aside(files: DataFrame, glob: str, records_path: str, review_path: str) -> DataFrame:
-    """``parse_snapshot_files`` that also writes the records it drops, with their file and fields, to ``review_path``.
+def usable_records(files: DataFrame, records_path: str = None, review_path: str = None) -> DataFrame:
+    """``typed_records`` of files; the records it drops are written, with their file and fields, to ``review_path``.
 
-    Every file is parsed once, into ``records_path``.
+    Every file is parsed once, into ``records_path``.  Both are new folders
+    under the session's shared folder if not given.
     """
-    parsed = csv_records(all_repo_files(files, glob))
+    spark, parsed = files.sparkSession, csv_records(files)
+    records_path = records_path or work_path(spark, "snapshot-records")
     parsed.write.parquet(records_path)
-    records = files.sparkSession.read.schema(parsed.schema).parquet(records_path)
-    records.filter(~well_formed()).write.parquet(review_path)
-    return typed_records(records).select("snapshot", *SNAPSHOT_COLUMNS)
+    records = spark.read.schema(parsed.schema).parquet(records_path)
+    records.filter(~well_formed()).write.parquet(review_path or work_path(spark, "malformed-records"))
+    return typed_records(records)
+
+
+def parse_and_set_aside(files: DataFrame, glob: str, records_path: str, review_path: str) -> DataFrame:
+    """``parse_snapshot_files`` that also writes the records it drops to ``review_path``."""
+    return usable_records(all_repo_files(files, glob), records_path, review_path).select("snapshot", *SNAPSHOT_COLUMNS)
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
@@ -141,15 +149,21 @@ def parse_snapshot_files(files: DataFrame, glob: str = "*") -> DataFrame:
     return typed_records(csv_records(all_repo_files(files, glob))).select("snapshot", *SNAPSHOT_COLUMNS)
 
 
-def union_snapshots(files: DataFrame) -> DataFrame:
-    """Every record of every snapshot file, all-repository and per-repository, with its file."""
-    return typed_records(csv_records(files)).select("file_id", "snapshot", *SNAPSHOT_COLUMNS)
+def union_snapshots(files: DataFrame, review_path: str = None) -> DataFrame:
+    """Every record of every snapshot file, all-repository and per-repository, with its file.
+
+    Records that can't be used are written aside, as in ``usable_records``.
+    """
+    return usable_records(files, review_path=review_path).select("file_id", "snapshot", *SNAPSHOT_COLUMNS)
 
 
-def merge_repo_snapshots(files: DataFrame) -> DataFrame:
-    """Per snapshot label, the union (repeats kept) of its per-repository files."""
+def merge_repo_snapshots(files: DataFrame, review_path: str = None) -> DataFrame:
+    """Per snapshot label, the union (repeats kept) of its per-repository files.
+
+    Records that can't be used are written aside, as in ``usable_records``.
+    """
     repo_files = files.filter(file_kind("path") == "repo")
-    return typed_records(csv_records(repo_files)).select("snapshot", *SNAPSHOT_COLUMNS)
+    return usable_records(repo_files, review_path=review_path).select("snapshot", *SNAPSHOT_COLUMNS)
 
 
 def incomplete_snapshot_files(files: DataFrame) -> DataFrame:

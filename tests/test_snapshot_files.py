@@ -158,3 +158,14 @@ def test_long_fields_bad_numbers_and_review_rows(spark, scratch):
     review = spark.read.parquet(f"{scratch}/review").orderBy("record_no").collect()
     assert [(r.path, r.job_id, r.raw) for r in review] == [
         ("out/2025-01-01/jobs_all.csv", "abc", None), ("out/2025-01-01/jobs_all.csv", None, ["1", "2", "3", "4"])]
+
+
+def test_unions_and_recovery_set_unusable_records_aside(spark, scratch):
+    """Made-up records: one good, one with an id that is no number."""
+    files = spark.createDataFrame([(1, "2025-01-01", "out/2025-01-01/jobs_acme_api.csv", "run_id,job_id\n1,2\n1,abc\n")],
+                                  "file_id long, snapshot string, path string, content string")
+    for k, rows in enumerate([snapshot_files.union_snapshots(files, f"{scratch}/review-0"),
+                              snapshot_files.merge_repo_snapshots(files, f"{scratch}/review-1"),
+                              recover_snapshots(files, f"{scratch}/out", f"{scratch}/review-2")]):
+        assert [r.job_id for r in rows.collect()] == [2]
+        assert [r.job_id for r in spark.read.parquet(f"{scratch}/review-{k}").collect()] == ["abc"]
