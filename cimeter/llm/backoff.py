@@ -1,39 +1,38 @@
-"""Stupid-backoff language-model scores, computed with joins and aggregates.
+"""Stupid-backoff language-model scores of every document against all the others.
 
 A word scores the share of its context's occurrences that it follows, or, if
-that pair is unknown, 0.4 times its own share of the corpus.  In logarithms a
-text's score is then a sum over its n-grams, each with one fixed value:
+that pair is unknown, 0.4 times its own share of the corpus:
 
-    every word w       log 0.4 + log(count(w) / words)
-    every known pair   log(count(v w) / count(v)) minus the value of w
+    known pair v w     log(count(v w) / count(v))
+    any other word w   log(0.4 * count(w) / words)
 
-so one table of n-gram values, joined to the n-grams of the texts, is all it
-takes.  An n-gram is known if at least two documents hold it: a text is no
-evidence for itself.
+A text is no evidence for itself, so its own words and pairs are taken off all
+counts before it is scored.  Whatever occurs in any other document counts.
 """
 
-import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cimeter.llm.storage import staged
-
 BACKOFF = 0.4
-MIN_DOCUMENTS = 2
 
 
-def text_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of a text and how often each occurs.
+def text_words(text: str) -> np.ndarray:
+    """The words of a text as 32-bit hashes.  Case is ignored."""
+    return np.fromiter((zlib.crc32(w) or 1 for w in text.lower().encode().split()), np.int64)
+
+
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """Each two words in a row as one number: the first in the upper half, the second in the lower one."""
+    return (words[:-1] << 32) | words[1:]
 
-    A word is a 32-bit hash; a pair holds that of its first word in the upper
-    half and that of its second in the lower one.  Case is ignored.
-    """
-    words = np.fromiter((zlib.crc32(w) or 1 for w in text.lower().encode().split()), np.int64)
-    return np.unique(np.concatenate([words, (words[:-1] << 32) | words[1:]]), return_counts=True)
+
+def text_grams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words and pairs of some texts, given as words, and how often each occurs."""
+    return np.unique(np.concatenate([part for words in texts for part in (words, word_pairs(words))]), return_counts=True)
 
 
 def exploded_grams(documents: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def exploded_grams(documents: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                grams, counts = text_grams(text or "")
+                grams, counts = text_grams([text_words(text or "")])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc_id] * len(grams), pa.int64()), pa.array(grams), pa.array(counts.astype(np.int64))],
                     ["doc_id", "gram", "n"])
@@ -49,37 +48,48 @@ def exploded_grams(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, gram long, n long")
 
 
-def gram_values(grams: DataFrame, words: int) -> DataFrame:
-    """gram and value of every known n-gram; ``words`` is the length of the corpus.
+def log_score(texts: list[str], grams: np.ndarray, counts: np.ndarray, corpus_words: int) -> tuple[int, float]:
+    """Number of words and score of one document.
 
-    Values of words are relative to that of an unknown word, which counts once.
+    ``grams`` and ``counts`` say how often its n-grams occur in the whole
+    corpus; those that occur nowhere else may be missing.
     """
-    known = staged(grams.groupBy("gram").agg(F.sum("n").alias("count"), F.count("doc_id").alias("documents"))
-                   .filter(F.col("documents") >= MIN_DOCUMENTS).drop("documents"), "ngram-counts")
-    single = known.filter(F.shiftrightunsigned("gram", 32) == 0)
-    pairs = known.filter(F.shiftrightunsigned("gram", 32) != 0).select(
-        "gram", "count", F.shiftrightunsigned("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"))
-    first = single.select(F.col("gram").alias("first"), F.col("count").alias("first_count"))
-    second = single.select(F.col("gram").alias("second"), F.col("count").alias("second_count"))
-    better = F.log(F.col("count") / F.col("first_count")) - F.log(BACKOFF * F.col("second_count") / F.lit(float(max(words, 1))))
-    return single.select("gram", F.log("count").alias("value")).unionByName(
-        pairs.join(first, "first").join(second, "second").select("gram", better.alias("value")))
+    texts = [text_words(text) for text in texts]
+    own, times = text_grams(texts)
+    elsewhere = np.zeros(len(own), np.int64)
+    elsewhere[np.searchsorted(own, grams)] = counts
+    elsewhere = np.maximum(elsewhere - times, 0)
+    n_words, total = sum(map(len, texts)), 0.0
+    for words in texts:
+        single = elsewhere[np.searchsorted(own, words)]
+        pairs = elsewhere[np.searchsorted(own, word_pairs(words))]
+        values = np.log(BACKOFF * np.maximum(single, 1) / max(corpus_words - n_words, 1))
+        known = np.flatnonzero(pairs)
+        values[known + 1] = np.log(pairs[known] / single[known])
+        total += float(values.sum())
+    return n_words, total
 
 
 def score(documents: DataFrame) -> DataFrame:
-    """doc_id, n_words, log_score and mean_log_score of every document against the whole table.
+    """doc_id, n_words, log_score and mean_log_score of every document against all others.
 
-    Rows of one doc_id count as one document.  Texts without words, null ones
-    included, have log_score 0 and no mean.  Rows without doc_id are scored
-    together, and are no evidence for other documents.
+    Rows of one doc_id count as one document, and so do all rows without one.
+    Texts without words, null ones included, have log_score 0 and no mean.
     """
-    grams = exploded_grams(documents).repartition("gram")
-    lengths = staged(documents.select(F.col("doc_id").cast("long"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n"))
-                     .groupBy("doc_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_words")), "document-lengths")
-    words = lengths.agg(F.sum("n_words")).first()[0] or 0
-    sums = grams.join(gram_values(grams, words), "gram").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("value")).alias("known"))
-    unknown = math.log(BACKOFF / max(words, 1))
-    total = F.col("n_words") * unknown + F.coalesce("known", F.lit(0.0))
-    return (lengths.alias("l").join(sums.alias("s"), F.expr("l.doc_id <=> s.doc_id"), "left")
-            .select("l.doc_id", "n_words", total.alias("log_score"))
-            .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    corpus_words = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
+    counted = exploded_grams(documents).withColumn("count", F.sum("n").over(Window.partitionBy("gram")))
+    shared = counted.filter(F.col("count") > F.col("n")).select("doc_id", "gram", "count")
+    gathered = texts.unionByName(shared, allowMissingColumns=True).groupBy("doc_id").agg(
+        *[F.collect_list(c).alias(c) for c in ("text", "gram", "count")])
+
+    def run(batches):
+        for batch in batches:
+            found = [log_score(text.as_py(), gram.values.to_numpy(), count.values.to_numpy(), corpus_words)
+                     for text, gram, count in zip(*[batch.column(c) for c in ("text", "gram", "count")])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())],
+                ["doc_id", "n_words", "log_score"])
+
+    return gathered.mapInArrow(run, "doc_id long, n_words long, log_score double").withColumn(
+        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

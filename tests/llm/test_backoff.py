@@ -7,21 +7,16 @@ from tests.llm.corpus import documents, odd_texts
 
 def plain_scores(texts):
     tokens = {i: (t or "").lower().encode().split() for i, t in enumerate(texts)}
-    total = sum(map(len, tokens.values()))
-    count, holders = Counter(), Counter()
-    for words in tokens.values():
-        grams = [(w,) for w in words] + list(zip(words, words[1:]))
-        count.update(grams)
-        holders.update(set(grams))
-    known = {g: n for g, n in count.items() if holders[g] > 1}
+    grams = {i: Counter([(w,) for w in words] + list(zip(words, words[1:]))) for i, words in tokens.items()}
+    total, count = sum(map(len, tokens.values())), sum(grams.values(), Counter())
 
-    def score(words, i):
+    def score(words, i, own):
         pair = tuple(words[i - 1:i + 1]) if i else None
-        if pair in known:
-            return math.log(known[pair] / known[pair[:1]])
-        return math.log(0.4 * known.get((words[i],), 1) / total)
+        if pair and count[pair] > own[pair]:
+            return math.log((count[pair] - own[pair]) / (count[pair[:1]] - own[pair[:1]]))
+        return math.log(0.4 * max(count[words[i],] - own[words[i],], 1) / (total - len(words)))
 
-    return {i: sum(score(words, k) for k in range(len(words))) for i, words in tokens.items()}
+    return {i: sum(score(words, k, grams[i]) for k in range(len(words))) for i, words in tokens.items()}
 
 
 def test_scores_match_word_by_word_backoff(spark):
