@@ -10,24 +10,25 @@ A text is no evidence for itself, so its own words and pairs are taken off all
 counts before it is scored.  Whatever occurs in any other document counts.
 """
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 BACKOFF = 0.4
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_words(text: str) -> np.ndarray:
-    """The words of a text as 32-bit hashes.  Case is ignored."""
-    return np.fromiter((zlib.crc32(w) or 1 for w in text.lower().encode().split()), np.int64)
+    """The words of a text as 64-bit hashes.  Case is ignored."""
+    return np.frombuffer(b"".join(map(xxh64_digest, text.lower().encode().split())), ">i8").astype(np.int64)
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
-    """Each two words in a row as one number: the first in the upper half, the second in the lower one."""
-    return (words[:-1] << 32) | words[1:]
+    """A 64-bit hash of each two words in a row; their order matters."""
+    unsigned = words.view(np.uint64)
+    return (unsigned[:-1] * PAIR_FACTOR + unsigned[1:]).view(np.int64)
 
 
 def text_grams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 from cimeter.llm import backoff
@@ -29,3 +30,11 @@ def test_scores_match_word_by_word_backoff(spark):
     assert got[texts.index(None)]["mean_log_score"] is None
     assert backoff.score(docs.union(docs)).count() == len(texts)
     assert backoff.score(docs.limit(0)).count() == 0
+
+
+def test_words_with_equal_checksums_differ():
+    """These two words have the same CRC-32."""
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    first, second = backoff.text_words("plumless buckeroo")
+    assert first != second
+    assert len(set(backoff.word_pairs(backoff.text_words("a plumless a buckeroo a")).tolist())) == 4
