@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cimeter.llm import (
-    backoff, byte_bpe, chat, mixing, personal_data, quality, simhash, toxicity, vector_search, web_archive,
+    backoff, byte_bpe, chat, lexical_search, mixing, personal_data, quality, repetition, secrets, simhash, spans,
+    toxicity, vector_search, web_archive,
 )
 from cimeter.llm.storage import staged
 from cimeter.sources.tables import read_table
@@ -83,3 +84,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one by inner product."""
     rows = staged(vector_search.quantised(read_table(spark, data_dir, "embeddings")), "vectors")
     return vector_search.top_k(rows.filter("vec_id % 50 = 0"), rows)
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find benchmark text in the corpus."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(documents, items)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the longest one, and digests of all of them and of the text without."""
+    runs = F.col("repetition.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return repetition.with_runs(documents.select("doc_id", "text")).withColumn("longest", longest).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("repetition.collapsed", 256).alias("collapsed_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of passwords, access keys and other secrets in all documents."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    of_kind = [spans.count_of(kind).alias(f"n_{kind}") for kind in secrets.STRICT]
+    return found.select("doc_id", *of_kind, F.sha2(spans.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
+                        spans.spans_text(F.col("spans")).alias("spans"), "n_live", "n_copied")
