@@ -30,12 +30,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of e-mail addresses, IP addresses, card and phone numbers in all documents."""
     found = personal_data.with_candidates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
-    candidates = staged(found.select("doc_id", "base_spans", "proposals"), "span-candidates")
+    candidates = staged(found.select("document.doc_id", "base_spans", "candidates"), "span-candidates")
     weights = personal_data.train_classifier(personal_data.vote_counts(candidates))
-    of_kind = [personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    of_kind = [spans.count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return personal_data.with_spans(candidates, weights).select(
-        "doc_id", *of_kind, F.sha2(personal_data.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
-        personal_data.spans_text(F.col("spans")).alias("spans"))
+        "doc_id", *of_kind, F.sha2(spans.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
+        spans.spans_text(F.col("spans")).alias("spans"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 LARGEST_ARRAY = 31
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed and fetched once, however often and in whatever loops it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element of an array combined with all before it, such as running sums.
 
@@ -31,12 +36,28 @@ def matches(text: Column, pattern: str) -> Column:
     Splitting at the pattern gives the texts between the matches; running sums
     of both lengths give the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern), 1, F.size(found))
-    ends = running(F.zip_with(between, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
-    placed = F.zip_with(ends, found, lambda end, match: F.struct(
-        (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
-    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
+    def placed(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern), 1, F.size(found))
+        ends = running(F.zip_with(between, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        return F.zip_with(ends, found, lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                 lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
+
+
+def wide(text: Column) -> Column:
+    """A text with four bytes per code point, so that ``piece`` needn't count from its beginning.
+
+    Use it through ``bound``, as each access to a column of bytes copies them.
+    """
+    return F.encode(text, "UTF-32")
+
+
+def piece(wide_text: Column, start: Column, end: Column) -> Column:
+    """Part of a text given as ``wide``."""
+    return F.decode(F.substring(wide_text, 4 * start + 1, 4 * (end - start)), "UTF-32")
 
 
 def outside(proposed: Column, spans: Column) -> Column:

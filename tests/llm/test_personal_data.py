@@ -1,6 +1,7 @@
 import re
 
 from cimeter.llm import personal_data as pii
+from cimeter.llm import spans
 from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_texts
 
@@ -43,7 +44,8 @@ def test_base_spans_match_plain_patterns(spark):
     # The plain patterns take quadratic time on unbroken runs, so those results are given.
     long_runs = {"x" * 200_000: "", "1" * 100_000 + " 1.2.3.4": "ip:100001:100008"}
     texts = [*TEXTS, *odd_texts(), *long_runs]
-    found = pii.with_candidates(documents(spark, texts)).select("doc_id", pii.spans_text(F.col("base_spans")).alias("s"))
+    found = pii.with_candidates(documents(spark, texts)).select(
+        "document.doc_id", spans.spans_text(F.col("base_spans")).alias("s"))
     expected = {i: long_runs[t] if t in long_runs else plain_spans(t) for i, t in enumerate(texts)}
     assert {r["doc_id"]: r["s"] for r in found.collect()} == expected
 
@@ -53,9 +55,32 @@ def test_classifier_accepts_what_labelers_agree_on(spark):
     bad = [f"order 1{i} 155 {1000 + i} shipped" for i in range(10, 30)]
     candidates = pii.with_candidates(documents(spark, good + bad))
     weights = pii.train_classifier(pii.vote_counts(candidates))
-    spans = [r["spans"] for r in pii.with_spans(candidates, weights).orderBy("doc_id").collect()]
-    assert all([s["kind"] for s in found] == ["phone"] for found in spans[:len(good)])
-    assert not any(spans[len(good):])
+    found = [r["spans"] for r in pii.with_spans(candidates, weights).orderBy("document.doc_id").collect()]
+    assert all([s["kind"] for s in row] == ["phone"] for row in found[:len(good)])
+    assert not any(found[len(good):])
+
+
+def test_numbers_like_cards_are_added_where_other_personal_data_stands(spark):
+    """Made-up card numbers with a wrong check digit stand beside addresses, and equally long numbers beside invoices."""
+    cards = [f"from 10.{i}.2.3 with 4{i:03d} 1234 5678 901{i % 10} paid" for i in range(60)]
+    others = [f"invoice no 00{i:015d}9 total" for i in range(60)]
+    candidates = pii.with_candidates(documents(spark, cards + others))
+    found = pii.with_spans(candidates, pii.train_classifier(pii.vote_counts(candidates)))
+    kinds = [[s["kind"] for s in r["spans"]] for r in found.orderBy("document.doc_id").collect()]
+    assert kinds[:60] == [["ip", "card"]] * 60
+    assert sum(map(len, kinds[60:])) <= 12  # some pass the Luhn check by chance
+
+
+def test_redaction_of_many_spans_in_one_text(spark):
+    """50,000 made-up addresses after a character beyond the basic plane."""
+    text = "😀 " + " ".join(f"a{i}@b.de é" for i in range(50_000))
+    assert pii.redact(documents(spark, [text])).first()["text"] == "😀 " + " ".join(["[EMAIL] é"] * 50_000)
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    docs = documents(spark, ["to a@b.de"]).selectExpr("*", "'mine' AS spans", "'mine' AS document", "1 AS `a.b`", "'x' AS wide")
+    row = pii.redact(docs).first()
+    assert (row["text"], row["spans"], row["document"], row["a.b"], row["wide"]) == ("to [EMAIL]", "mine", "mine", 1, "x")
 
 
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
