@@ -19,9 +19,13 @@ def round_half_even_int(c) -> Column:
 
 
 def pct_change(new, base, places: int = 1) -> Column:
-    """(new - base) / base * 100 rounded half up; NULL when base is NULL or 0."""
+    """Change from ``base`` to ``new`` in per cent, rounded half up; NULL when base is NULL or 0.
+
+    Multiplying comes first, so that only the division is inexact: a change of
+    28.75 per cent stays on the edge and rounds to 28.8.
+    """
     n, b = _col(new).cast("double"), _col(base).cast("double")
-    return F.when(b.isNotNull() & (b != 0), F.round((n - b) / b * F.lit(100.0), places))
+    return F.when(b.isNotNull() & (b != 0), F.round((n - b) * F.lit(100.0) / b, places))
 
 
 def money(c, places: int = 2) -> Column:

@@ -6,6 +6,6 @@ WITH m AS (
 )
 SELECT a.repo, a.month, a.cost, b.cost AS prev_cost,
        CASE WHEN b.cost IS NOT NULL AND b.cost <> 0
-            THEN CAST(round(CAST((CAST(a.cost AS DOUBLE) - CAST(b.cost AS DOUBLE)) / CAST(b.cost AS DOUBLE) * 100.0 AS DECIMAL(38,10)), 1) AS DOUBLE) END AS change_pct
+            THEN CAST(round(CAST(CAST((a.cost - b.cost) * 100 AS DOUBLE) * 100.0 / CAST(b.cost * 100 AS DOUBLE) AS DECIMAL(38,10)), 1) AS DOUBLE) END AS change_pct
 FROM m a LEFT JOIN m b
   ON a.repo = b.repo AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')

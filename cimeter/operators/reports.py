@@ -153,5 +153,5 @@ def failure_rates(jobs: DataFrame, min_runs: int = 10) -> DataFrame:
                  F.count_if(F.col("conclusion") == "failure").alias("failures"))
             .filter(F.col("total") >= min_runs)
             .select("job_name", "total", "failures",
-                    round_half_up(F.col("failures") / F.col("total") * F.lit(100.0), 1).alias("fail_pct"))
+                    round_half_up(F.col("failures") * F.lit(100.0) / F.col("total"), 1).alias("fail_pct"))
             .orderBy(F.col("fail_pct").desc(), *_asc("job_name")))

@@ -17,5 +17,5 @@ WITH r AS (
   GROUP BY f.repo, f.workflow_file, f.job_name, f.first_slim_at
 )
 SELECT *, CASE WHEN std_median_before IS NOT NULL AND std_median_before <> 0
-               THEN CAST(round(CAST((slim_median - std_median_before) / std_median_before * 100.0 AS DECIMAL(38,10)), 1) AS DOUBLE) END AS change_pct
+               THEN CAST(round(CAST((slim_median - std_median_before) * 100.0 / std_median_before AS DECIMAL(38,10)), 1) AS DOUBLE) END AS change_pct
 FROM s

@@ -1,5 +1,6 @@
 WITH r AS (
-  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date, 1, 4) <> '0000' THEN try_cast(date AS DATE) END AS d, CASE WHEN regexp_full_match(date_from, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date_from, 1, 4) <> '0000' THEN try_cast(date_from AS DATE) END AS f, CASE WHEN regexp_full_match(date_to, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date_to, 1, 4) <> '0000' THEN try_cast(date_to AS DATE) END AS t FROM fetch_requests
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date, 1, 4) <> '0000' THEN try_cast(date AS DATE) END AS d, CASE WHEN regexp_full_match(date_from, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date_from, 1, 4) <> '0000' THEN try_cast(date_from AS DATE) END AS f, CASE WHEN regexp_full_match(date_to, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date_to, 1, 4) <> '0000' THEN try_cast(date_to AS DATE) END AS t FROM (
+    SELECT * REPLACE (nullif(date, '') AS date, nullif(date_from, '') AS date_from, nullif(date_to, '') AS date_to) FROM fetch_requests)
 ), e AS (
   SELECT *,
     CASE WHEN date IS NOT NULL AND (date_from IS NOT NULL OR date_to IS NOT NULL) THEN 'both_forms'

@@ -40,6 +40,15 @@ def test_collection_windows(spark):
     assert (got[9].valid, got[9].snapshot) == (True, "2024-02-29")
 
 
+def test_empty_text_is_no_date(spark):
+    rows = [(1, "r", "", "2025-01-01", "2025-01-02", "completed"), (2, "r", "", "", "", "completed"),
+            (3, "r", "2025-01-01", "", None, "completed"), (4, "r", None, "2025-01-01", "", "completed")]
+    df = spark.createDataFrame(rows, "request_id long, repo string, date string, date_from string, "
+                                     "date_to string, status string")
+    got = {r.request_id: (r.snapshot, r.error) for r in collection_windows(df, today=dt.date(2025, 7, 1)).collect()}
+    assert got == {1: ("2025-01-01_2025-01-02", None), 2: ("2025-07-01", None), 3: ("2025-01-01", None), 4: (None, "one_sided")}
+
+
 # Made-up pages of a fictitious repository.
 RUN_PAGE = [
     {"id": 9000000001, "run_number": 7, "name": "CI", "path": ".github/workflows/ci.yml", "event": "push",

@@ -96,3 +96,15 @@ def test_custom_price_list_falls_back_to_standard_linux(spark):
     df = spark.createDataFrame([("Windows", False), ("macOS", False)], "os_category string, is_slim boolean")
     got = {r.os_category: r.cost_per_min for r in join_rates(df, prices).collect()}
     assert got == {"Windows": Decimal("0.008000"), "macOS": Decimal("0.006000")}
+
+
+def test_percentages_on_a_rounding_edge(spark):
+    # 440 to 566.5 is a rise of 28.75 per cent, 560 to 847 one of 51.25.
+    df = spark.createDataFrame([(440.0, 566.5), (560.0, 847.0), (0.0, 1.0), (80.0, 103.0)], "base double, new double")
+    assert [r[0] for r in df.select(numeric.pct_change("new", "base")).collect()] == [28.8, 51.3, None, 28.8]
+
+
+def test_failure_rate_on_a_rounding_edge(spark):
+    from cimeter.operators.reports import failure_rates
+    jobs = spark.createDataFrame([("lint", "failure")] * 23 + [("lint", None)] * 57, "job_name string, conclusion string")
+    assert failure_rates(jobs).first()["fail_pct"] == 28.8

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cimeter.operators import reports
 from cimeter.operators.jobs import dedup_jobs, jobs_from_rows
-from cimeter.plans.history import jobs_from_history, merge_history, upsert_history
+from cimeter.plans.history import jobs_from_history, merge_history, read_history, upsert_history
 from cimeter.sources.tables import snapshot_rows
 
 
@@ -55,12 +55,12 @@ def test_upsert_in_place_twice_changes_nothing(spark, sf0001, scratch):
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     stored_ids = {r.job_id for r in rows.select("job_id").distinct().collect()}
     assert {r.job_id for r in second} == stored_ids
-    assert same(jobs_from_history(spark.read.parquet(path).drop("id_block")), jobs_from_rows(rows))
+    assert same(jobs_from_history(read_history(spark, path)), jobs_from_rows(rows))
 
 
 def test_jobs_table_as_parquet_equals_cached(spark, sf0001, scratch):
     from cimeter.plans.jobs_table import build_jobs_table
     rows = snapshot_rows(spark, sf0001)
     cached = build_jobs_table(rows, view_name=None)
-    written = build_jobs_table(rows, view_name=None, table_path=f"{scratch}/jobs")
+    written = build_jobs_table(rows, view_name=None, stored_at=f"{scratch}/jobs")
     assert same(cached, written)
