@@ -12,11 +12,14 @@ from cimeter.functions.billing import Rates
 from cimeter.operators import audit, costs, durations, ingest, reports, runners, sequences
 from cimeter.operators import jobs as jobs_ops
 from cimeter.plans import cost_report as cycle
-from cimeter.plans import history, recovery
+from cimeter.plans import collection, history, recovery
 from cimeter.plans import ingest_window as window
 from cimeter.plans.jobs_table import jobs_table
 from cimeter.session import work_path
-from cimeter.sources import requests, sinks, snapshot_files, tables
+from cimeter.sources import collect, requests, sinks, snapshot_files, tables
+
+# Tasks that replay recorded listings at once.
+COLLECTORS = 32
 
 
 def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,6 +282,49 @@ def collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.collection_windows(tables.fetch_requests(spark, data_dir))
 
 
+def _collected_runs(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
+    """Run listing pages of all requests, collected from the recorded replies."""
+    return collect.land_run_pages(tables.fetch_requests(spark, data_dir), path or work_path(spark, "run-listings"),
+                                  collect.recorded, tables.run_replies(spark, data_dir), tasks=COLLECTORS, attempts=100)
+
+
+def _collected_jobs(spark: SparkSession, data_dir: str, run_pages: DataFrame, path: str = None) -> DataFrame:
+    return collect.land_job_pages(run_pages, path or work_path(spark, "job-listings"), collect.recorded,
+                                  tables.job_replies(spark, data_dir), tasks=COLLECTORS, attempts=100)
+
+
+def fetch_run_pages(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
+    """Collect the run listings that all valid requests ask for, replaying the recorded replies.
+
+    One row per page, up to a listing's last or the first that could not be had,
+    which has an error in place of its body.
+    """
+    return _collected_runs(spark, data_dir, path)
+
+
+def fetch_job_pages(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
+    """Collect the job listings of every run that was listed, each once, replaying the recorded replies."""
+    return _collected_jobs(spark, data_dir, _collected_runs(spark, data_dir), path)
+
+
+def collect_snapshots(spark: SparkSession, data_dir: str, outdir: str = None) -> DataFrame:
+    """Carry out all collection requests and store each window's snapshot; returns the stored rows."""
+    runs = _collected_runs(spark, data_dir)
+    return collection.store_snapshots(tables.fetch_requests(spark, data_dir), runs, _collected_jobs(spark, data_dir, runs),
+                                      outdir or work_path(spark, "snapshots"))
+
+
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request's result is complete, and what it misses if not."""
+    runs = _collected_runs(spark, data_dir)
+    return collection.collection_gaps(tables.fetch_requests(spark, data_dir), runs, _collected_jobs(spark, data_dir, runs))
+
+
+def days_to_recollect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that were asked for but never listed in full, as requests to send next."""
+    return collection.days_to_recollect(tables.fetch_requests(spark, data_dir), _collected_runs(spark, data_dir))
+
+
 # --- raw snapshot files ---------------------------------------------------------------
 
 def parse_snapshot_files(spark: SparkSession, data_dir: str, glob: str = "*", review_dir: str = None) -> DataFrame:

@@ -85,7 +85,7 @@ def run_filter(run_pages: DataFrame) -> DataFrame:
     return _run_kept(_listed_runs(run_pages)).select(*FLAT_RUN_COLUMNS)
 
 
-def _first_listing(rows: DataFrame, keys, order, payload) -> DataFrame:
+def first_listing(rows: DataFrame, keys, order, payload) -> DataFrame:
     """Per key, the payload of the row that is smallest in ``order``, as a grouped min over a struct."""
     pick = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_p_{c}") for c in payload]))
     return rows.groupBy(*keys).agg(pick.alias("_f")).select(
@@ -93,7 +93,7 @@ def _first_listing(rows: DataFrame, keys, order, payload) -> DataFrame:
 
 
 def _distinct_runs(listed: DataFrame, extra=()) -> DataFrame:
-    return _first_listing(listed, ["repo", "run_id"], ["fetched_at", "page", "page_id", "position"],
+    return first_listing(listed, ["repo", "run_id"], ["fetched_at", "page", "page_id", "position"],
                           RUN_COLUMNS + list(extra))
 
 
@@ -103,7 +103,7 @@ def distinct_runs(run_pages: DataFrame) -> DataFrame:
 
 
 def _distinct_jobs(job_listings: DataFrame, order) -> DataFrame:
-    return _first_listing(job_listings, ["job_id"], order,
+    return first_listing(job_listings, ["job_id"], order,
                           ["repo", "run_id"] + [c for c in JOB_COLUMNS if c != "job_id"])
 
 

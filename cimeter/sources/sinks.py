@@ -7,6 +7,8 @@ headers when asked to quote all values.)  The text writer then lays out one
 file per partition value; all of it runs in the JVM.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,31 @@ def write_repo_snapshots(rows: DataFrame, outdir: str) -> DataFrame:
     return rows.groupBy("snapshot", "repo").agg(F.count(F.lit(1)).alias("records"))
 
 
+def write_snapshots(rows: DataFrame, outdir: str, labels: DataFrame, records_per_file: int = 1_000_000) -> None:
+    """Replace the all-repository snapshots of any number of labels in one write.
+
+    Each label (``labels`` has a column snapshot) gets the folder
+    ``<outdir>/all_repos/snapshot=<label>`` with a complete CSV file, header
+    included, per ``records_per_file`` records; without rows that is the header
+    alone.  Other labels' folders stay.
+    """
+    sizes = labels.join(rows.groupBy("snapshot").count(), "snapshot", "left").orderBy("snapshot").collect()
+    files = [(r["snapshot"], max(1, -(-(r["count"] or 0) // records_per_file))) for r in sizes]
+    if not files:
+        return
+    first = [0, *accumulate(n for _, n in files)]
+    places = rows.sparkSession.createDataFrame([(label, n, at) for (label, n), at in zip(files, first)],
+                                               "snapshot string, files int, first int")
+    heads = places.select("snapshot", F.explode(F.sequence("first", F.col("first") + F.col("files") - 1)).alias("file"),
+                          F.lit(0).alias("_k"), F.lit(HEADER).alias("value"))
+    lines = rows.join(F.broadcast(places), "snapshot").select(
+        "snapshot", (F.col("first") + F.pmod(F.xxhash64(*SNAPSHOT_COLUMNS), F.col("files"))).cast("int").alias("file"),
+        F.lit(1).alias("_k"), csv_line().alias("value"))
+    (heads.unionByName(lines).repartitionById(first[-1], "file").sortWithinPartitions("file", "_k").drop("file", "_k")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
+     .text(f"{outdir.rstrip('/')}/all_repos"))
+
+
 def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None,
                    records_per_file: int = 1_000_000) -> DataFrame:
     """Replace each window's all-repository snapshot folder ``<outdir>/<label>/jobs_all.csv``.

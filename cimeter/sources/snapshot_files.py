@@ -80,7 +80,7 @@ def _split_records(batches):
 def file_kind(path="path"):
     """'all' for an all-repository snapshot file, 'repo' for a per-repository one, else NULL."""
     p = F.col(path) if isinstance(path, str) else path
-    return (F.when(p.rlike(r"(^|/)jobs_all\.csv(/.+)?$"), F.lit("all"))
+    return (F.when(p.rlike(r"(^|/)jobs_all\.csv(/.+)?$") | p.rlike(r"/all_repos/snapshot=[^/]+/[^/]+$"), F.lit("all"))
             .when(p.rlike(r"(^|/)jobs_[^/]*\.csv$") | p.rlike(r"/repo=[^/]+/[^/]+$"), F.lit("repo")))
 
 
@@ -179,7 +179,8 @@ def read_snapshot_folder(spark: SparkSession, outdir: str) -> DataFrame:
 
     Recognises ``<label>/jobs_all.csv`` and ``<label>/jobs_<owner>_<name>.csv``
     files, ``<label>/jobs_all.csv/`` folders of part files (also nested one
-    level), and per-repository part files under ``snapshot=<label>/repo=<repo>/``.
+    level), part files under ``all_repos/snapshot=<label>/``, and per-repository
+    part files under ``snapshot=<label>/repo=<repo>/``.
     """
     raw = (spark.read.text(outdir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
            .select(F.col("_metadata.file_path").alias("path"),

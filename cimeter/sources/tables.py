@@ -46,3 +46,11 @@ def repo_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_requests")
+
+
+def run_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "run_replies")
+
+
+def job_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_replies")
