@@ -9,10 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from cimeter.functions.billing import Rates
-from cimeter.operators import audit, costs, durations, ingest, reports, runners, sequences
+from cimeter.operators import audit, costs, durations, ingest, reports, runners, savings, sequences
 from cimeter.operators import jobs as jobs_ops
 from cimeter.plans import cost_report as cycle
-from cimeter.plans import collection, history, recovery
+from cimeter.plans import collection, history, periods, recovery
 from cimeter.plans import ingest_window as window
 from cimeter.plans.jobs_table import jobs_table
 from cimeter.session import work_path
@@ -144,6 +144,22 @@ def candidate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.candidate_threshold_sweep(_jobs(spark, data_dir))
 
 
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_change_drivers(_jobs(spark, data_dir))
+
+
+def slim_migration_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return savings.slim_migration_plan(_jobs(spark, data_dir))
+
+
+def superseded_run_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    return savings.superseded_run_waste(_jobs(spark, data_dir))
+
+
+def critical_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return savings.critical_jobs(_jobs(spark, data_dir))
+
+
 # --- durations and sequences ----------------------------------------------------------
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +227,17 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_distinct_counts(_jobs(spark, data_dir))
 
 
+def job_profile_any_period(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
+    """Profile of every job over every pair of months, from daily summaries stored first."""
+    return periods.profile_any_period(periods.store_daily_profile(_jobs(spark, data_dir), path or work_path(spark, "daily-profile")))
+
+
+def distinct_counts_any_period(spark: SparkSession, data_dir: str, path: str = None) -> DataFrame:
+    """Distinct runs, jobs and branches of every pair of months, from monthly sketches stored first."""
+    return periods.distinct_counts_any_period(
+        periods.store_monthly_sketches(_jobs(spark, data_dir), path or work_path(spark, "monthly-sketches")))
+
+
 # --- landed API pages -----------------------------------------------------------------
 
 def flatten_runs(spark: SparkSession, data_dir: str) -> DataFrame:
