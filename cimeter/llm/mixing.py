@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cimeter.llm.storage import staged
+from cimeter.llm.storage import as_struct, from_struct, staged
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -80,8 +80,12 @@ def settle(parts: list[float], words: list[float], draws: list[float]) -> int |
 
 
 def _settle_bucket(bucket: pa.Table) -> pa.Table:
-    """Fill in ``copies``, null for the one document that stays open with its ``part``."""
-    bucket = bucket.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
+    """Fill in ``copies``, null for the one document that stays open with its ``part``.
+
+    Long documents are settled first, so the open one is short and its rounding
+    hardly moves the source off its target.
+    """
+    bucket = bucket.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
     column = {name: bucket[name].to_pylist() for name in ("part", "whole", "size", "n_rows", "draw", "buckets")}
     parts = column["part"]
     held = settle(parts, [size * n for size, n in zip(column["size"], column["n_rows"])], column["draw"])
@@ -134,10 +138,9 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
 
     The decisions are as many as the documents, so they are merged, never broadcast.
     """
-    decisions = mix(documents, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
-    taken = documents.withColumn("_words", word_count()).join(
-        decisions.withColumnRenamed("copies", "_copies").hint("merge"),
-        F.expr("doc_id <=> _id AND source <=> _source AND _words = _size"))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+    decisions = mix(documents, **options).filter("copies > 0").select("doc_id", "source", "size", "copies")
+    rows = documents.select(as_struct(documents), F.col("doc_id").cast("long").alias("id"),
+                            F.col("source").cast("string").alias("origin"), word_count().alias("words"))
+    taken = rows.join(decisions.hint("merge"), F.expr("id <=> doc_id AND origin <=> source AND words = size"))
+    return (taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select(*from_struct(documents)))

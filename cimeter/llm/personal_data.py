@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cimeter.llm.spans import bound, in_order, matches, outside, piece, running, wide
-from cimeter.llm.storage import staged
+from cimeter.llm.storage import as_struct, from_struct, staged
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -40,7 +40,7 @@ LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:@| ?[\[(](?:at|AT)[\])] ?)[A-Za-z0-9-]{1,63}+"
              r"(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]{1,63}+|\.[A-Za-z0-9-]{1,63}+){0,8}+",
     "ip": r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
-    "card": r"(?<![0-9+.-])[0-9](?:[ .-]?+[0-9]){12,18}+(?![0-9])",
+    "card": r"(?<![0-9A-Za-z+.-])[0-9](?:[ .-]?+[0-9]){12,18}+(?![0-9A-Za-z])",
     "phone": r"(?<![0-9.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
 }
 
@@ -107,7 +107,7 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     Positions count code points, the end exclusive.  A null text has no spans.
     """
     text = F.coalesce(F.col("document.text"), F.lit(""))
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    rows = documents.select(as_struct(documents))
     found = rows.select("document", F.concat(*[_found(text, STRICT, kind, True) for kind in KINDS]).alias("strict"),
                         F.concat(*[_found(text, LOOSE, kind, False) for kind in KINDS]).alias("loose"))
     both = F.array_sort(F.concat("strict", outside(F.col("loose"), F.col("strict"))), lambda a, b: a["start"] - b["start"])
@@ -235,8 +235,8 @@ def redact(documents: DataFrame) -> DataFrame:
 
     marked = with_spans(candidates, train_classifier(vote_counts(candidates)))
     clean = F.when(F.size("spans") > 0, bound(wide(text), lambda whole: bound(reach, lambda r: cleaned(whole, r)))).otherwise(text)
-    changed = marked.select("document", clean.alias("clean"))
     new = {"text": F.col("clean")}
     if "n_chars" in documents.columns:
         new["n_chars"] = F.length("clean").cast(documents.schema["n_chars"].dataType)
-    return changed.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
+    old = dict(zip(documents.columns, from_struct(documents)))
+    return marked.select("document", clean.alias("clean")).select(*[new.get(c, old[c]).alias(c) for c in documents.columns])

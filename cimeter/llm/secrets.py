@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cimeter.llm.spans import in_order, matches, outside
-from cimeter.llm.storage import staged
+from cimeter.llm.storage import as_struct, staged
 
 KINDS = ("assign", "access", "hex", "key")
 
@@ -68,8 +68,7 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     loose = F.transform(matches(text, LOOSE), lambda s: _span("key", s, s["match"]))
     judged = F.transform(F.concat("strict", outside(F.col("loose"), F.col("strict"))), lambda s: F.struct(
         s["kind"], s["start"], s["end"], F.xxhash64(s["value"]).alias("hash"), looks_random(s["value"]).alias("random")))
-    found = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
-                             strict.alias("strict"), loose.alias("loose"))
+    found = documents.select(as_struct(documents), strict.alias("strict"), loose.alias("loose"))
     return found.select("document", in_order(F.col("strict"), KINDS).alias("base_spans"), judged.alias("candidates"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from cimeter.llm.components import connected_components
-from cimeter.llm.storage import staged
+from cimeter.llm.storage import as_struct, from_struct, staged
 
 HASH_SEED = 42
 RADIUS = 2
@@ -124,7 +124,9 @@ def fingerprint_links(distinct_prints: DataFrame) -> DataFrame:
         F.struct(F.lit(k).alias("left_out"),
                  F.col("fingerprint").bitwiseAND(F.lit(_mask(k))).alias("key"))
         for k in range(len(LEFT_OUT))])
-    buckets = (distinct_prints.select("fingerprint", F.explode(keys).alias("k"))
+    # One fingerprint becomes 28 rows here, so even few of them are worth spreading first.
+    tasks = int(distinct_prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = (distinct_prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(keys).alias("k"))
                .groupBy("k.left_out", "k.key").agg(F.collect_list("fingerprint").alias("members"))
                .filter(F.size("members") > 1).select("left_out", "members"))
 
@@ -178,13 +180,11 @@ def keep_one_per_group(documents: DataFrame, width: int = 3) -> DataFrame:
     found again by its doc_id and fingerprint.  Rows without a doc_id can't be
     told apart, so they all stay.
     """
-    prints = staged(fingerprints(documents, width), "fingerprints")
-    kept = (_members(prints).filter("doc_id IS NOT NULL")
-            .groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-            .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.fingerprint").alias("_kept_print")))
-    # Called nondeterministic so that the join's null check doesn't compute it a second time.
-    print_of = F.udf(lambda text: fingerprint(text, width), "long", useArrow=True).asNondeterministic()
-    named = documents.filter("doc_id IS NOT NULL").withColumn("_print", print_of("text"))
-    first = named.join(kept, (named["doc_id"] == kept["_kept_id"]) & (named["_print"] == kept["_kept_print"]), "left_semi")
-    return (first.dropDuplicates(["doc_id", "_print"]).drop("_print")
-            .unionByName(documents.filter("doc_id IS NULL")))
+    print_of = F.udf(lambda text: fingerprint(text, width), "long", useArrow=True)
+    # Kept beside the documents, so that no text is hashed twice.
+    marked = staged(documents.select(as_struct(documents), F.col("doc_id").cast("long").alias("doc_id"),
+                                     print_of("text").alias("fingerprint")), "fingerprinted")
+    kept = (_members(marked.select("doc_id", "fingerprint")).filter("doc_id IS NOT NULL")
+            .groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*"))
+    first = marked.join(kept, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return first.unionByName(marked.filter("doc_id IS NULL")).select(*from_struct(documents))
