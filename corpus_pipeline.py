@@ -1,19 +1,23 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode a corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and
-the folder of tables, and returns documents; the last returns token ids.
+the folder of tables, and returns documents; the last returns token ids.  Null
+texts count as empty.  Rows that repeat are documents of their own up to the
+near-duplicates stage, which leaves one of each group.  Columns of any name beside
+doc_id, text, lang and source pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cimeter.llm import byte_bpe, mixing, personal_data, quality, simhash
-from cimeter.llm.storage import staged
+from cimeter.llm.storage import as_struct, from_struct, staged
 from cimeter.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.with_verdict(docs).filter("quality.kept").select(*docs.columns)
+    judged = quality.with_verdict(docs.select(as_struct(docs), "text", "lang"))
+    return judged.filter("quality.kept").select(*from_struct(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
