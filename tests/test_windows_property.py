@@ -24,6 +24,7 @@ def real(text):
 
 
 def expected(day, d_from, d_to):
+    day, d_from, d_to = (text or None for text in (day, d_from, d_to))  # an empty text is no date
     if day is not None and (d_from is not None or d_to is not None):
         return "both_forms", None
     if (d_from is None) != (d_to is None):
