@@ -7,6 +7,7 @@ jobs table per session and folder (see ``plans.jobs_table``).
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cimeter.functions.billing import Rates
 from cimeter.operators import audit, costs, durations, ingest, reports, runners, savings, sequences
@@ -292,6 +293,17 @@ def history_upsert(spark: SparkSession, data_dir: str, history_path: str = None)
                                   seed=tables.snapshot_rows(spark, data_dir))
 
 
+def compact_history(spark: SparkSession, data_dir: str, merges: int = 10) -> DataFrame:
+    """Merge the stored snapshots into a new history in several steps, compact it, and return its jobs table."""
+    path = work_path(spark, "history")
+    rows = tables.snapshot_rows(spark, data_dir).filter("repo IS NOT NULL")
+    for step in range(merges):
+        history.upsert_history(spark, path, rows.filter(F.pmod(F.xxhash64("snapshot"), F.lit(merges)) == step))
+    history.compact_history(spark, path)
+    history.remove_replaced(spark, path, longest_read=0)  # no other job knows this history
+    return history.jobs_from_history(history.read_history(spark, path))
+
+
 def cost_report(spark: SparkSession, data_dir: str, outdir: str = None, report_dir: str = None) -> DataFrame:
     """Ingest the landed window, then report over it and the stored history."""
     return cycle.cost_report(spark, tables.run_pages(spark, data_dir), tables.job_pages(spark, data_dir),

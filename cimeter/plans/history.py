@@ -4,8 +4,14 @@ The history is kept as deduplicated stored rows (one per job_id, snapshot
 label included), from which the jobs table is derived.  Deduplication picks
 a maximum under a fixed order, so merging is idempotent and order-free:
 merging a window twice, or windows in any order, gives the same history.
+
+Merges and compactions write new versions of blocks beside the old ones, so a
+read that has begun goes on with the version it started from.  One job at a time
+may write to a history; any number may read it.
 """
 
+import re
+import time
 import uuid
 from functools import reduce
 
@@ -29,6 +35,11 @@ def jobs_from_history(history: DataFrame) -> DataFrame:
 
 ID_BLOCK = 10_000_000
 FILES_PER_BLOCK = 8
+ROWS_PER_FILE = 1_000_000
+LONGEST_READ = 24 * 3600.0
+
+# Version folders that this process wrote, with the time they were written or, later, replaced.
+_WRITTEN: dict[str, float] = {}
 
 
 def _block(id_block: int):
@@ -41,27 +52,39 @@ def touched_blocks(rows: DataFrame, id_block: int = ID_BLOCK) -> set:
     return {r.b for r in rows.select(_block(id_block).alias("b")).distinct().collect()}
 
 
+def _folder(history_path: str, version: str) -> str:
+    return f"{history_path}/data/version={version}"
+
+
 def _current(spark: SparkSession, history_path: str) -> tuple[int, dict]:
-    """Number of the last finished merge, and the version that holds each block."""
+    """Number of the last finished merge, and the version that holds each block.
+
+    Earlier merges are only listed, not opened.
+    """
     rows = read_landed(spark, f"{history_path}/merges", "id_block long, version string, merge long")
-    last = rows.agg(F.max("merge")).first()[0] or 0
+    last = max((int(re.search(r"/merge=(\d+)/", file)[1]) for file in rows.inputFiles()), default=0)
     return last, {r.id_block: r.version for r in rows.filter(F.col("merge") == last).collect() if r.version}
 
 
+def _stored(spark: SparkSession, history_path: str, versions: dict) -> DataFrame:
+    """Stored rows of blocks, each read from its version, with their ``id_block``."""
+    schema = snapshot_schema().add("version", "string").add("id_block", "long")
+    if not versions:
+        return spark.createDataFrame([], schema)
+    blocks_of = {}
+    for block, version in versions.items():
+        blocks_of.setdefault(version, []).append(block)
+    stored = (spark.read.schema(schema).option("basePath", f"{history_path}/data")
+              .parquet(*[_folder(history_path, version) for version in blocks_of]))
+    return stored.filter(reduce(lambda a, b: a | b, [(F.col("version") == version) & F.col("id_block").isin(blocks)
+                                                     for version, blocks in blocks_of.items()]))
+
+
 def read_history(spark: SparkSession, history_path: str, blocks: set = None) -> DataFrame:
     """Stored rows of the history, or of some of its blocks; no rows where there is no history yet."""
-    schema = snapshot_schema()
-    chosen = {}
-    for block, version in _current(spark, history_path)[1].items():
-        if blocks is None or block in blocks:
-            chosen.setdefault(version, []).append(block)
-    if not chosen:
-        return spark.createDataFrame([], schema).select(*STORED_COLUMNS)
-    data = f"{history_path}/data"
-    stored = (spark.read.schema(schema.add("version", "string").add("id_block", "long")).option("basePath", data)
-              .parquet(*[f"{data}/version={version}" for version in chosen]))
-    live = reduce(lambda a, b: a | b, [(F.col("version") == v) & F.col("id_block").isin(b) for v, b in chosen.items()])
-    return stored.filter(live).select(*STORED_COLUMNS)
+    versions = {block: version for block, version in _current(spark, history_path)[1].items()
+                if blocks is None or block in blocks}
+    return _stored(spark, history_path, versions).select(*STORED_COLUMNS)
 
 
 def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
@@ -80,19 +103,81 @@ def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
         merged = merge_history(read_history(spark, history_path, touched_blocks(new, id_block)), new)
     else:
         merged = dedup_jobs(new if seed is None else seed.select(*STORED_COLUMNS).unionByName(new))
-    version = uuid.uuid4().hex
-    written = f"{history_path}/data/version={version}"
-    (merged.withColumn("id_block", _block(id_block))
-     .repartition("id_block", F.pmod(F.xxhash64("job_id"), F.lit(FILES_PER_BLOCK)))
-     .write.partitionBy("id_block").parquet(written))
+    spread = F.pmod(F.xxhash64("job_id"), F.lit(FILES_PER_BLOCK))
+    version = _write_version(merged.withColumn("id_block", _block(id_block)), history_path, spread)
     _switch(spark, history_path, last + 1, versions, version)
     return jobs_from_history(read_history(spark, history_path))
 
 
+def _write_version(rows: DataFrame, history_path: str, file) -> str:
+    """Write rows as a new version, with one file at most for each block and value of ``file``."""
+    version = uuid.uuid4().hex
+    _WRITTEN[_folder(history_path, version)] = time.monotonic()
+    (rows.repartition("id_block", file).select("id_block", *STORED_COLUMNS)
+     .write.partitionBy("id_block").parquet(_folder(history_path, version)))
+    return version
+
+
 def _switch(spark: SparkSession, history_path: str, merge: int, versions: dict, version: str) -> None:
     """Make the blocks of ``version`` current."""
-    written = spark.read.schema(snapshot_schema().add("id_block", "long")).parquet(f"{history_path}/data/version={version}")
+    written = spark.read.schema(snapshot_schema().add("id_block", "long")).parquet(_folder(history_path, version))
     blocks = [r.id_block for r in written.select("id_block").distinct().collect()]
-    rows = [*{**versions, **dict.fromkeys(blocks, version)}.items(), (None, None)]
-    (spark.createDataFrame(rows, "id_block long, version string").coalesce(1)
+    current = {**versions, **dict.fromkeys(blocks, version)}
+    (spark.createDataFrame([*current.items(), (None, None)], "id_block long, version string").coalesce(1)
      .write.mode("overwrite").parquet(f"{history_path}/merges/merge={merge}"))
+    for replaced in set(versions.values()) - set(current.values()):
+        if _folder(history_path, replaced) in _WRITTEN:
+            _WRITTEN[_folder(history_path, replaced)] = time.monotonic()
+
+
+def compact_history(spark: SparkSession, history_path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Rewrite the blocks that lie in more files than their rows need; return how many there were.
+
+    Rows stay as they are, so a merge gives the same history before and after, and
+    a second compaction finds nothing to do.  As with a merge, one last small write
+    switches to the new files: a compaction that stops earlier changes nothing.
+    """
+    last, versions = _current(spark, history_path)
+    files = (_stored(spark, history_path, versions).groupBy("id_block", F.col("_metadata.file_path").alias("file")).count()
+             if versions else spark.createDataFrame([], "id_block long, file string, count long"))
+    needed = F.ceil(F.sum("count") / F.lit(rows_per_file)).alias("needed")
+    crowded = files.groupBy("id_block").agg(F.count("file").alias("files"), needed).filter("files > needed").collect()
+    if not crowded:
+        return 0
+    sizes = spark.createDataFrame([(r.id_block, r.needed) for r in crowded], "id_block long, needed long")
+    rows = _stored(spark, history_path, {r.id_block: versions[r.id_block] for r in crowded})
+    # One row per block of ten million ids: small enough to broadcast at any size of the history.
+    version = _write_version(rows.join(F.broadcast(sizes), "id_block"), history_path,
+                             F.pmod(F.xxhash64("job_id"), F.col("needed")))
+    _switch(spark, history_path, last + 1, versions, version)
+    return len(crowded)
+
+
+def replaced_versions(spark: SparkSession, history_path: str) -> DataFrame:
+    """Version folders that hold no current block: their files, bytes and last write.
+
+    They come from replaced blocks and from stopped writes.  ``remove_replaced``
+    removes those of its own process; the others are yours to delete once no read
+    that began before their replacement is left.
+    """
+    current = sorted(set(_current(spark, history_path)[1].values()))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{history_path}/data")
+             .select(F.regexp_extract("path", "/version=([^/]+)/", 1).alias("version"), "length", "modificationTime"))
+    return (files.filter(~F.col("version").isin(current)).groupBy("version")
+            .agg(F.count("length").alias("files"), F.sum("length").alias("bytes"),
+                 F.max("modificationTime").alias("last_written")))
+
+
+def remove_replaced(spark: SparkSession, history_path: str, longest_read: float = LONGEST_READ) -> int:
+    """Remove version folders that this process wrote and no read can still need; return how many.
+
+    A read may need a folder for ``longest_read`` seconds after another version replaced it.
+    """
+    current = {_folder(history_path, version) for version in _current(spark, history_path)[1].values()}
+    unused = [folder for folder, since in _WRITTEN.items() if folder.startswith(f"{history_path}/data/")
+              and folder not in current and time.monotonic() - since >= longest_read]
+    for folder in unused:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        del _WRITTEN[folder]
+    return len(unused)
