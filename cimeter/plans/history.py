@@ -38,8 +38,9 @@ FILES_PER_BLOCK = 8
 ROWS_PER_FILE = 1_000_000
 LONGEST_READ = 24 * 3600.0
 
-# Version folders that this process wrote, with the time they were written or, later, replaced.
-_WRITTEN: dict[str, float] = {}
+# Versions that this process wrote, and its folders that are not or no longer in use, with the time since when.
+_WRITTEN: set[str] = set()
+_UNUSED: dict[str, float] = {}
 
 
 def _block(id_block: int):
@@ -52,8 +53,8 @@ def touched_blocks(rows: DataFrame, id_block: int = ID_BLOCK) -> set:
     return {r.b for r in rows.select(_block(id_block).alias("b")).distinct().collect()}
 
 
-def _folder(history_path: str, version: str) -> str:
-    return f"{history_path}/data/version={version}"
+def _folder(history_path: str, version: str, block: int = None) -> str:
+    return f"{history_path}/data/version={version}" + ("" if block is None else f"/id_block={block}")
 
 
 def _current(spark: SparkSession, history_path: str) -> tuple[int, dict]:
@@ -112,7 +113,8 @@ def upsert_history(spark: SparkSession, history_path: str, new_rows: DataFrame,
 def _write_version(rows: DataFrame, history_path: str, file) -> str:
     """Write rows as a new version, with one file at most for each block and value of ``file``."""
     version = uuid.uuid4().hex
-    _WRITTEN[_folder(history_path, version)] = time.monotonic()
+    _WRITTEN.add(version)
+    _UNUSED[_folder(history_path, version)] = time.monotonic()
     (rows.repartition("id_block", file).select("id_block", *STORED_COLUMNS)
      .write.partitionBy("id_block").parquet(_folder(history_path, version)))
     return version
@@ -125,9 +127,11 @@ def _switch(spark: SparkSession, history_path: str, merge: int, versions: dict,
     current = {**versions, **dict.fromkeys(blocks, version)}
     (spark.createDataFrame([*current.items(), (None, None)], "id_block long, version string").coalesce(1)
      .write.mode("overwrite").parquet(f"{history_path}/merges/merge={merge}"))
-    for replaced in set(versions.values()) - set(current.values()):
-        if _folder(history_path, replaced) in _WRITTEN:
-            _WRITTEN[_folder(history_path, replaced)] = time.monotonic()
+    if blocks:
+        _UNUSED.pop(_folder(history_path, version), None)
+    for block in blocks:
+        if versions.get(block) in _WRITTEN:
+            _UNUSED[_folder(history_path, versions[block], block)] = time.monotonic()
 
 
 def compact_history(spark: SparkSession, history_path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -153,31 +157,36 @@ def compact_history(spark: SparkSession, history_path: str, rows_per_file: int =
     return len(crowded)
 
 
-def replaced_versions(spark: SparkSession, history_path: str) -> DataFrame:
-    """Version folders that hold no current block: their files, bytes and last write.
+def replaced_blocks(spark: SparkSession, history_path: str) -> DataFrame:
+    """Stored blocks that are not current: their files, bytes and last write.
 
-    They come from replaced blocks and from stopped writes.  ``remove_replaced``
-    removes those of its own process; the others are yours to delete once no read
-    that began before their replacement is left.
+    They were replaced, or come from stopped writes.  ``remove_replaced`` removes
+    those of its own process; the others are yours to delete once no read that
+    began before their replacement is left.
     """
-    current = sorted(set(_current(spark, history_path)[1].values()))
+    current = spark.createDataFrame([(version, block) for block, version in _current(spark, history_path)[1].items()],
+                                    "version string, id_block long")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{history_path}/data")
-             .select(F.regexp_extract("path", "/version=([^/]+)/", 1).alias("version"), "length", "modificationTime"))
-    return (files.filter(~F.col("version").isin(current)).groupBy("version")
+             .select(F.regexp_extract("path", "/version=([^/]+)/", 1).alias("version"),
+                     F.regexp_extract("path", "/id_block=([^/]+)/", 1).cast("long").alias("id_block"),
+                     "length", "modificationTime"))
+    return (files.join(current, ["version", "id_block"], "left_anti").groupBy("version", "id_block")
             .agg(F.count("length").alias("files"), F.sum("length").alias("bytes"),
                  F.max("modificationTime").alias("last_written")))
 
 
 def remove_replaced(spark: SparkSession, history_path: str, longest_read: float = LONGEST_READ) -> int:
-    """Remove version folders that this process wrote and no read can still need; return how many.
+    """Remove folders that this process wrote and no read can still need; return how many.
 
-    A read may need a folder for ``longest_read`` seconds after another version replaced it.
+    A read may need a block for ``longest_read`` seconds after it was replaced.
+    Call it where the history is written, between merges.
     """
-    current = {_folder(history_path, version) for version in _current(spark, history_path)[1].values()}
-    unused = [folder for folder, since in _WRITTEN.items() if folder.startswith(f"{history_path}/data/")
-              and folder not in current and time.monotonic() - since >= longest_read]
+    in_use = {_folder(history_path, version, b) for block, version in _current(spark, history_path)[1].items()
+              for b in (block, None)}
+    unused = [folder for folder, since in _UNUSED.items() if folder.startswith(f"{history_path}/data/")
+              and folder not in in_use and time.monotonic() - since >= longest_read]
     for folder in unused:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-        del _WRITTEN[folder]
+        del _UNUSED[folder]
     return len(unused)
