@@ -49,3 +49,11 @@ def test_winner_matches_rule(spark, copies):
         winner = got[jid]
         assert parsed(winner.job_completed_at) == parsed(want[1])
         assert winner.snapshot == want[2]
+
+
+def test_rows_are_sorted_only_after_they_moved(spark):
+    """A sort before the move would hold all rows that a task reads, several times what they take on disk."""
+    jobs = dedup_jobs(stored_frame(spark, [stored_row(job_id=jid) for jid in (1, 1, 2, None, None)]))
+    plan = jobs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
