@@ -21,18 +21,63 @@ def store_daily_profile(jobs: DataFrame, path: str) -> DataFrame:
     Durations are whole seconds, so a busy job's day has at most as many rows as
     it has different durations, and medians of any days are exact.
     """
-    daily = (jobs.filter(F.col("run_started_at").isNotNull())
-             .groupBy(F.to_date("run_started_at").alias("day"), *PROFILE_KEYS, "duration_sec")
+    days = (jobs.filter(F.col("run_started_at").isNotNull())
+            .select(F.to_date("run_started_at").alias("day"), *PROFILE_KEYS, "duration_sec", "billed_min"))
+    # In this order a day's rows of a repository are together before they are counted, and move once.
+    daily = (days.repartitionByRange("day", "repo").groupBy("day", *PROFILE_KEYS, "duration_sec")
              .agg(F.count("*").alias("job_runs"), F.sum("billed_min").alias("billed_min")))
-    daily.repartitionByRange("day", "repo").write.parquet(path)
+    daily.write.parquet(path)
     return jobs.sparkSession.read.schema(daily.schema).parquet(path)
 
 
-def profile(daily: DataFrame, *period: str) -> DataFrame:
-    """Runs, billed minutes, exact median and maximum duration of every job, over all of ``daily`` or by ``period`` columns."""
-    return daily.groupBy(*period, *PROFILE_KEYS).agg(
-        F.sum("job_runs").alias("job_runs"), F.sum("billed_min").alias("billed_min"),
-        F.percentile("duration_sec", 0.5, F.col("job_runs")).alias("median_sec"), F.max("duration_sec").alias("max_sec"))
+def profile(daily: DataFrame, periods: DataFrame = None) -> DataFrame:
+    """Runs, billed minutes, exact median and maximum duration of every job, over all of ``daily`` or each of ``periods``.
+
+    With ``periods`` (first_month, last_month), ``daily`` has a month.  A job's
+    durations are gathered once, in order, and every period picks from them.
+    """
+    fields = ["duration_sec", "job_runs", "billed_min", *(["month"] if periods else [])]
+    jobs = daily.groupBy(*PROFILE_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("lasted"))
+    if periods:
+        jobs = _picked(jobs, periods, "lasted").filter(F.size("lasted") > 0)
+
+    def total(field: str) -> Column:
+        return F.aggregate("lasted", F.lit(0).cast("long"), lambda n, d: n + d[field])
+
+    timed = F.aggregate("lasted", F.lit(0).cast("long"), lambda n, d: n + F.when(
+        d["duration_sec"].isNotNull(), d["job_runs"]).otherwise(0))
+    return jobs.withColumn("timed", timed).select(
+        *(["first_month", "last_month"] if periods else []), *PROFILE_KEYS, total("job_runs").alias("job_runs"),
+        total("billed_min").alias("billed_min"), _median("lasted", F.col("timed")).alias("median_sec"),
+        F.element_at("lasted", -1)["duration_sec"].alias("max_sec"))
+
+
+def _median(lasted: str, runs: Column) -> Column:
+    """Mean of the two middle durations of ``runs`` runs, counted in ``lasted``, which is in order of duration."""
+    def state(seen, low, high) -> Column:
+        return F.struct(seen.cast("long").alias("seen"), low.cast("int").alias("low"), high.cast("int").alias("high"))
+
+    def step(done: Column, d: Column) -> Column:
+        seen = done["seen"] + F.when(d["duration_sec"].isNotNull(), d["job_runs"]).otherwise(0)
+        return state(seen, *[F.coalesce(done[side], F.when(seen >= rank, d["duration_sec"]))
+                             for side, rank in (("low", F.ceil(runs / 2)), ("high", F.floor(runs / 2) + 1))])
+
+    return F.aggregate(lasted, state(F.lit(0), F.lit(None), F.lit(None)), step,
+                       lambda done: (done["low"].cast("double") + done["high"]) / 2)
+
+
+def month_pairs(monthly: DataFrame) -> DataFrame:
+    """Every period: any pair of months that have rows, as first_month and last_month."""
+    months = monthly.select("month").distinct()
+    return months.toDF("first_month").join(months.toDF("last_month"), F.col("first_month") <= F.col("last_month"))
+
+
+def _picked(rows: DataFrame, periods: DataFrame, *gathered: str) -> DataFrame:
+    """Every row once for each period, with those entries of its ``gathered`` arrays whose month lies in it."""
+    first, last = F.col("first_month"), F.col("last_month")
+    return rows.crossJoin(F.broadcast(periods)).withColumns({
+        name: F.filter(name, lambda e: (e["month"] >= first) & (e["month"] <= last)) for name in gathered})
 
 
 def in_periods(monthly: DataFrame) -> DataFrame:
@@ -48,9 +93,10 @@ def in_periods(monthly: DataFrame) -> DataFrame:
 
 def profile_any_period(daily: DataFrame) -> DataFrame:
     """``profile`` of every pair of months, from daily summaries."""
-    monthly = (daily.groupBy(F.date_format("day", "yyyy-MM").alias("month"), *PROFILE_KEYS, "duration_sec")
+    by_month = daily.withColumn("month", F.date_format("day", "yyyy-MM"))
+    monthly = (by_month.repartition(*PROFILE_KEYS).groupBy("month", *PROFILE_KEYS, "duration_sec")
                .agg(F.sum("job_runs").alias("job_runs"), F.sum("billed_min").alias("billed_min")))
-    return profile(in_periods(monthly), "first_month", "last_month")
+    return profile(monthly, month_pairs(by_month))
 
 
 def _sketch(*columns: str) -> Column:

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cimeter.operators.jobs import jobs_from_rows
 from cimeter.plans import periods
@@ -48,3 +49,14 @@ def test_distinct_counts_stay_within_five_per_cent(spark, jobs, scratch):
             assert math.floor(0.95 * n) <= r[name] <= math.ceil(1.05 * n)
         first, last = (exact[repo][m][1] if m in exact[repo] else set() for m in (a, b))
         assert abs(r["shared_jobs_est"] - len(first & last)) <= math.ceil(0.05 * len(first | last))
+
+
+def test_profiles_pick_periods_after_the_rows_moved(spark, jobs, scratch):
+    """A month lies in many periods, so moving rows once per period would take many times their size."""
+    got = periods.profile_any_period(periods.store_daily_profile(jobs, f"{scratch}/daily"))
+    assert "hashpartitioning(first_month" not in got._jdf.queryExecution().executedPlan().toString()
+    rows = jobs.filter("run_started_at IS NOT NULL").withColumn("month", F.date_format("run_started_at", "yyyy-MM"))
+    expected = rows.join(periods.month_pairs(rows), F.expr("month BETWEEN first_month AND last_month")).groupBy(
+        "first_month", "last_month", *periods.PROFILE_KEYS).agg(
+        F.count("*"), F.sum("billed_min"), F.median("duration_sec"), F.max("duration_sec"))
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
