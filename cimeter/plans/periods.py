@@ -80,17 +80,6 @@ def _picked(rows: DataFrame, periods: DataFrame, *gathered: str) -> DataFrame:
         name: F.filter(name, lambda e: (e["month"] >= first) & (e["month"] <= last)) for name in gathered})
 
 
-def in_periods(monthly: DataFrame) -> DataFrame:
-    """Every row of ``monthly`` once for each period that its month lies in, as first_month and last_month.
-
-    A period is any pair of months that have rows.
-    """
-    months = sorted(r["month"] for r in monthly.select("month").distinct().collect())
-    periods = [(m, first, last) for i, first in enumerate(months) for last in months[i:] for m in months if first <= m <= last]
-    spans = monthly.sparkSession.createDataFrame(periods, "month string, first_month string, last_month string")
-    return monthly.join(F.broadcast(spans), "month")
-
-
 def profile_any_period(daily: DataFrame) -> DataFrame:
     """``profile`` of every pair of months, from daily summaries."""
     by_month = daily.withColumn("month", F.date_format("day", "yyyy-MM"))
@@ -120,14 +109,18 @@ def distinct_counts_any_period(monthly: DataFrame) -> DataFrame:
 
     ``shared_jobs_est`` estimates how many jobs ran both in the first and in the last month.
     """
-    def union(name: str) -> Column:
-        return F.theta_union_agg(name, SKETCH_BITS)
-
-    everywhere = monthly.groupBy("month").agg(*[union(c).alias(c) for c in COUNTED])
-    spans = in_periods(monthly.withColumn("all", F.lit(False)).unionByName(
-        everywhere.withColumn("all", F.lit(True)), allowMissingColumns=True))
-    ends = {end: F.max(F.when(F.col("month") == F.col(end), F.col("jobs"))).alias(f"jobs_in_{end}") for end in ("first_month", "last_month")}
-    merged = spans.groupBy("first_month", "last_month", "repo", "all").agg(*[union(c).alias(c) for c in COUNTED], *ends.values())
-    shared = F.theta_sketch_estimate(F.theta_intersection("jobs_in_first_month", "jobs_in_last_month"))
-    return merged.select("first_month", "last_month", "repo", *[
-        F.theta_sketch_estimate(c).alias(f"{c}_est") for c in COUNTED], F.coalesce(shared, F.lit(0)).alias("shared_jobs_est"))
+    everywhere = monthly.groupBy("month").agg(*[F.theta_union_agg(c, SKETCH_BITS).alias(c) for c in COUNTED])
+    sketches = monthly.withColumn("all", F.lit(False)).unionByName(everywhere.withColumn("all", F.lit(True)), allowMissingColumns=True)
+    repos = sketches.groupBy("repo", "all").agg(F.collect_list(F.struct("month", *COUNTED)).alias("months"))
+    spans = _picked(repos, month_pairs(monthly), "months").filter(F.size("months") > 0)
+
+    def merged(name: str) -> Column:
+        first = F.element_at("months", 1)[name]
+        return F.aggregate(F.slice("months", 2, F.size("months")), first, lambda done, m: F.theta_union(done, m[name], F.lit(SKETCH_BITS)))
+
+    def jobs_in(end: str) -> Column:
+        return F.get(F.filter("months", lambda m: m["month"] == F.col(end)), F.lit(0))["jobs"]
+
+    shared = F.theta_sketch_estimate(F.theta_intersection(jobs_in("first_month"), jobs_in("last_month")))
+    return spans.select("first_month", "last_month", "repo", *[
+        F.theta_sketch_estimate(merged(c)).alias(f"{c}_est") for c in COUNTED], F.coalesce(shared, F.lit(0)).alias("shared_jobs_est"))

@@ -60,3 +60,8 @@ def test_profiles_pick_periods_after_the_rows_moved(spark, jobs, scratch):
         "first_month", "last_month", *periods.PROFILE_KEYS).agg(
         F.count("*"), F.sum("billed_min"), F.median("duration_sec"), F.max("duration_sec"))
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_distinct_counts_pick_periods_after_the_sketches_moved(spark, jobs, scratch):
+    got = periods.distinct_counts_any_period(periods.store_monthly_sketches(jobs, f"{scratch}/monthly"))
+    assert "hashpartitioning(first_month" not in got._jdf.queryExecution().executedPlan().toString()
