@@ -10,10 +10,12 @@ def plan_text(df) -> str:
 
 
 def test_dedup_limits_each_job_before_the_shuffle(spark, sf0001):
+    """The group without a job id, of any size, is cut to a row per task; others aren't, as that takes a sort of all rows."""
     plan = plan_text(jobs_ops.dedup_jobs(snapshot_rows(spark, sf0001)))
     lines = [line.strip() for line in plan.split("\n")]
-    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(job_id" in line)
-    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(_near" in line)
+    assert any("TakeOrderedAndProject(limit=1," in line for line in lines[exchange + 1:])
+    assert not any("Sort [" in line for line in lines[exchange + 1:])
 
 
 def test_prefix_patterns_reach_the_parquet_scan(spark, sf0001):
