@@ -1,5 +1,8 @@
 """Physical-plan properties the design relies on at scale."""
 
+import re
+
+from cimeter import session
 from cimeter.operators import jobs as jobs_ops
 from cimeter.operators import runners
 from cimeter.sources.tables import snapshot_rows
@@ -18,6 +21,20 @@ def test_dedup_limits_each_job_before_the_shuffle(spark, sf0001):
     assert not any("Sort [" in line for line in lines[exchange + 1:])
 
 
+def test_larger_inputs_are_sorted_by_more_tasks(spark, sf0001, monkeypatch):
+    """A task's share stays the same, whatever number of shuffle partitions the session has."""
+    def tasks():
+        return int(re.search(r"hashpartitioning\(_near#\w+, (\d+)\)", plan_text(jobs_ops.dedup_jobs(rows)))[1])
+
+    rows = snapshot_rows(spark, sf0001)
+    assert tasks() == 8
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 2000)
+    once = tasks()
+    assert once > 8
+    rows = rows.unionByName(rows)
+    assert 2 * once <= tasks() <= 2 * once + 1
+
+
 def test_prefix_patterns_reach_the_parquet_scan(spark, sf0001):
     rows = snapshot_rows(spark, sf0001)
     assert "StringStartsWith(repo,quillmark/)" in plan_text(jobs_ops.repo_filter(rows, "quillmark/%"))
