@@ -2,13 +2,12 @@
 
 Each job contributes to one (month, os_category, is_slim) cell through its
 current best copy.  The stream keeps the job history (deduplicated, stored
-in job-id blocks); a micro-batch reads only the blocks its jobs fall in,
-takes each arriving job's previous best copy from there, merges, and turns
-the difference between new and previous best copies into signed deltas per
-cell: a later copy replaces its job's contribution instead of adding to it.
-The monthly table is small and written as a new version per batch before
-the history is merged; a replayed batch finds its version complete and only
-repeats the (idempotent) merge, so nothing is counted twice or lost.
+in job-id blocks); a micro-batch merges only the blocks its jobs fall in, and
+the difference between these blocks as merged and as they were gives signed
+deltas per cell: a later copy replaces its job's contribution instead of adding
+to it.  The monthly table is small and written as a new version per batch before
+the merged blocks become current; a replayed batch finds its version complete and
+only repeats the (idempotent) merge, so nothing is counted twice or lost.
 """
 
 from decimal import Decimal
@@ -18,9 +17,7 @@ from pyspark.sql import functions as F
 
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute, is_slim, os_category
 from cimeter.functions.timestamps import parse_iso_utc
-from cimeter.operators.jobs import dedup_jobs
-from cimeter.plans.history import ID_BLOCK, read_history, touched_blocks, upsert_history
-from cimeter.schemas import STORED_COLUMNS
+from cimeter.plans.history import ID_BLOCK, _switch, replaced_and_merged, write_merge
 from cimeter.session import read_landed
 
 CELL = ["month", "os_category", "is_slim"]
@@ -59,13 +56,11 @@ def _fold(root: str, rates: Rates, id_block: int):
 
     def fold(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        rows = batch.filter(F.col("repo").isNotNull()).select(*STORED_COLUMNS).persist()
+        rows = batch.filter(F.col("repo").isNotNull())
+        last, versions, version = write_merge(spark, history, rows, id_block=id_block)
         done, prev = _committed(spark, monthly, batch_id)
         if not done:
-            ids = rows.select("job_id").distinct()
-            stored = read_history(spark, history, touched_blocks(rows, id_block))
-            previous = stored.join(ids, stored["job_id"].eqNullSafe(ids["job_id"]), "left_semi")
-            current = dedup_jobs(previous.unionByName(rows))
+            previous, current = replaced_and_merged(spark, history, versions, version)
             delta = cells(current, 1, rates).unionByName(cells(previous, -1, rates))
             if prev is not None:
                 delta = spark.read.parquet(f"{monthly}/v={prev}").unionByName(delta)
@@ -73,8 +68,7 @@ def _fold(root: str, rates: Rates, id_block: int):
              .filter(F.col("job_runs") != 0).coalesce(1)
              .write.mode("overwrite").parquet(f"{monthly}/v={batch_id}"))
             _commit(spark, monthly, batch_id)
-        upsert_history(spark, history, rows, id_block=id_block)
-        rows.unpersist()
+        _switch(spark, history, last + 1, versions, version)
     return fold
 
 

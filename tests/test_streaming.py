@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cimeter.operators import jobs as jobs_ops
 from cimeter.operators import reports
 from cimeter.operators.ingest import ingest_rows
 from cimeter.operators.jobs import jobs_from_rows
@@ -56,6 +57,16 @@ def test_monthly_cost_replayed_batch_counts_once(spark, sf0001, scratch):
     assert same(got, reports.monthly_trend(jobs_from_rows(rows)))
 
 
+def test_monthly_cost_deduplicates_a_batch_once(spark, sf0001, scratch, monkeypatch):
+    rows = snapshot_rows(spark, sf0001)
+    moves, winner = [], jobs_ops._winner
+    monkeypatch.setattr(jobs_ops, "_winner", lambda *args: moves.append(1) or winner(*args))
+    fold = monthly_cost._fold(f"{scratch}/state", monthly_cost.DEFAULT_RATES, monthly_cost.ID_BLOCK)
+    fold(rows.filter("snapshot < '2025-04'"), 0)
+    fold(rows.filter("snapshot >= '2025-04'"), 1)
+    assert len(moves) == 2
+
+
 def test_page_ingest_stream_with_jobs_before_runs(spark, sf0001, scratch):
     runs = spark.read.parquet(f"{sf0001}/run_pages.parquet")
     jobs = spark.read.parquet(f"{sf0001}/job_pages.parquet")
