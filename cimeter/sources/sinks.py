@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cimeter.schemas import SNAPSHOT_COLUMNS
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
+# About 50 MB of text: a file is parsed as a whole, by one task.
+RECORDS_PER_FILE = 200_000
 
 
 def csv_line(columns=SNAPSHOT_COLUMNS):
@@ -48,7 +50,7 @@ def write_repo_snapshots(rows: DataFrame, outdir: str) -> DataFrame:
     return rows.groupBy("snapshot", "repo").agg(F.count(F.lit(1)).alias("records"))
 
 
-def write_snapshots(rows: DataFrame, outdir: str, labels: DataFrame, records_per_file: int = 1_000_000) -> None:
+def write_snapshots(rows: DataFrame, outdir: str, labels: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Replace the all-repository snapshots of any number of labels in one write.
 
     Each label (``labels`` has a column snapshot) gets the folder
@@ -74,7 +76,7 @@ def write_snapshots(rows: DataFrame, outdir: str, labels: DataFrame, records_per
 
 
 def write_snapshot(rows: DataFrame, outdir: str, labels, files: int = None,
-                   records_per_file: int = 1_000_000) -> DataFrame:
+                   records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Replace each window's all-repository snapshot folder ``<outdir>/<label>/jobs_all.csv``.
 
     The snapshot is written in parallel as ``files`` part files (default: one

@@ -10,7 +10,7 @@ alignment, typing, filtering and unions are ordinary DataFrame operations.
 """
 
 import csv
-import io
+import re
 import sys
 from functools import reduce
 
@@ -27,10 +27,15 @@ RECORD_SCHEMA = ("file_id bigint, snapshot string, path string, record_no int, f
 
 _OUT_COLUMNS = ["file_id", "snapshot", "path", "record_no", "fields", "header_fields"] + SNAPSHOT_COLUMNS + ["raw"]
 _CHUNK = 20000
+# A line with its end, which may be \n, \r or \r\n.
+_LINE = re.compile(r"[^\r\n]*(?:\r\n?|\n)|[^\r\n]+")
 
 
 def _split_records(batches):
-    """Arrow batches of files -> one row per data record, values aligned by header name."""
+    """Arrow batches of files -> one row per data record, values aligned by header name.
+
+    Lines are cut from a file's text as they are needed, so no second copy of it is held.
+    """
     csv.field_size_limit(sys.maxsize)
     buf = {c: [] for c in _OUT_COLUMNS}
 
@@ -48,7 +53,7 @@ def _split_records(batches):
                                                      files["path"], files["content"]):
             if content is None:
                 continue
-            reader = csv.reader(io.StringIO(content, newline=""))
+            reader = csv.reader(line.group() for line in _LINE.finditer(content))
             header = None
             record_no = 0
             for rec in reader:
