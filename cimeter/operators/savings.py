@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cimeter.functions.billing import DEFAULT_RATES, Rates, billed_minutes, cost_per_minute
 from cimeter.functions.numeric import money, round_half_up
-from cimeter.operators.durations import JOB_KEYS, _join_group
+from cimeter.operators.durations import JOB_KEYS
 
 RUN_KEYS = ["repo", "workflow_file", "event", "branch"]
 
@@ -44,34 +44,47 @@ def slim_migration_plan(jobs: DataFrame, limit_sec: int = 900, min_runs: int = 3
                     money(current - slim).alias("savings"), (F.col("fits") & (current > slim)).alias("move")))
 
 
+def _with_next(rows: DataFrame, name: str, value: str, keys: list, order: str) -> DataFrame:
+    """Add the ``value`` of the next row with a greater ``order``; rows equal in that get the same."""
+    by_order = Window.partitionBy(*keys).orderBy(order)
+    following = F.when(F.lead(order).over(by_order) > F.col(order), F.lead(value).over(by_order))
+    return rows.withColumn(name, following).withColumn(name, F.min(name).over(Window.partitionBy(*keys, order)))
+
+
 def next_later_start(runs: DataFrame) -> DataFrame:
-    """RUN_KEYS, start and the next later start of the same workflow, event and branch.
+    """``runs`` with their cut: the next later start of the same workflow, event and branch.
 
-    A busy branch may have most of all runs, so starts are compared within a day;
-    the last of a day looks up the first of the next day that has any.
+    A busy branch may have most of all runs, so starts are compared within a day.
+    Only the last of each day are then compared, apart from the others, to find the
+    first start of the next day that has any.
     """
-    starts = runs.select(*RUN_KEYS, "start").distinct().withColumn("day", F.to_date("start"))
-    days = (starts.groupBy(*RUN_KEYS, "day").agg(F.min("start").alias("first"))
-            .withColumn("first_after", F.lead("first").over(Window.partitionBy(*RUN_KEYS).orderBy("day"))).drop("first"))
-    in_day = starts.withColumn("later", F.lead("start").over(Window.partitionBy(*RUN_KEYS, "day").orderBy("start")))
-    return _join_group(in_day, days, [*RUN_KEYS, "day"]).select(
-        *RUN_KEYS, "start", F.coalesce("later", "first_after").alias("cut"))
+    day = [*RUN_KEYS, "day"]
+    in_day = _with_next(runs.withColumn("day", F.to_date("start")), "later", "start", day, "start")
+    firsts = (in_day.withColumn("first", F.min("start").over(Window.partitionBy(*day)))
+              .withColumn("settled", F.when(F.col("later").isNotNull(), F.col("day"))))
+    return (_with_next(firsts, "first_after", "first", [*RUN_KEYS, "settled"], "day")
+            .select(*runs.columns, F.coalesce("later", "first_after").alias("cut")))
 
 
 def superseded_run_waste(jobs: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """Minutes and cost that would be saved by cancelling a run once a newer one of its branch starts."""
-    run = [*RUN_KEYS, "run_id"]
-    runs = jobs.groupBy(*run).agg(F.min("run_started_at").alias("start")).filter(F.col("start").isNotNull())
-    cuts = _join_group(runs, next_later_start(runs), [*RUN_KEYS, "start"])
-    rows = _join_group(jobs, cuts, run)
+    """Minutes and cost that would be saved by cancelling a run once a newer one of its branch starts.
+
+    Jobs move once, to the cut of their run, and are summed up where they are then.
+    """
+    columns = [*RUN_KEYS, "run_id"]
+    # As one value, runs are equal where their NULLs are, too.
+    run = F.struct(*columns).alias("run")
+    runs = jobs.groupBy(*columns).agg(F.min("run_started_at").alias("start")).filter(F.col("start").isNotNull())
+    rows = (jobs.select(run, "job_started_at", "job_completed_at", "billed_min", cost_per_minute(rates=rates).alias("rate"))
+            .join(next_later_start(runs).select(run, "cut"), "run"))
     begun, cut = F.col("job_started_at"), F.col("cut")
     avoidable = F.coalesce(begun.isNotNull() & (F.col("job_completed_at") > cut), F.lit(False))
     used = F.when(begun < cut, billed_minutes(F.timestamp_diff("SECOND", begun, cut))).otherwise(0)
     saved = F.when(avoidable, F.greatest(F.col("billed_min") - used, F.lit(0))).otherwise(0)
-    per_run = (rows.withColumn("avoidable", avoidable).withColumn("saved", saved).groupBy(*run).agg(
+    per_run = (rows.withColumn("avoidable", avoidable).withColumn("saved", saved).groupBy("run").agg(
         F.max("avoidable").alias("superseded"), F.sum("billed_min").alias("billed_min"), F.sum("saved").alias("saved"),
-        F.sum(F.col("saved") * cost_per_minute(rates=rates)).alias("cost")))
-    return per_run.groupBy("repo", "workflow_file", "event").agg(
+        F.sum(F.col("saved") * F.col("rate")).alias("cost")))
+    return per_run.groupBy("run.repo", "run.workflow_file", "run.event").agg(
         F.count("*").alias("runs"), F.count_if("superseded").alias("superseded_runs"), F.sum("billed_min").alias("billed_min"),
         F.sum("saved").alias("avoidable_min"), money(F.sum("cost")).alias("avoidable_cost"))
 
